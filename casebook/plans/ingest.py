@@ -273,3 +273,9 @@ APPLY_REQUEST_LOG_SQL = (
     + POST_CASES_SQL
     + ") WHERE status = 'accepted'\n"
 )
+
+STAGED_POSTS_SQL = (
+    "SELECT request_id, status, ong_id, title, description, value FROM ("
+    + POST_CASES_SQL
+    + ")\n"
+)

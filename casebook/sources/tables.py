@@ -38,10 +38,27 @@ class Registry:
 
     def stream(self, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
         """A request log read as a stream of Parquet files."""
-        reader = self.spark.readStream.schema(TABLES[name])
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-        return reader.parquet(self.path(name))
+        return stream_files(self.spark, self.path(name), name, max_files_per_trigger)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a single file rather than a folder."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+
+
+def stream_files(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read the Parquet files of a log folder as a stream with the log's
+    schema.  A log stored as a single file is read through a glob that
+    matches just that file, since a file stream source lists folders."""
+    reader = spark.readStream.schema(TABLES[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if is_file(spark, path):
+        path = f"{path[:-1]}[{path[-1]}]"
+    return reader.parquet(path)
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", fmt: str = "parquet") -> str:
