@@ -34,7 +34,7 @@ def parse_page(raw: Column) -> Column:
     return (
         F.when(raw.isNull() | (t == ""), F.lit(1).cast("bigint"))
         .when(t.rlike(_SIGNED_INT) & t.startswith("-"), F.lit(1).cast("bigint"))
-        .when(t.rlike(_SIGNED_INT), F.greatest(t.try_cast("bigint"), F.lit(1).cast("bigint")))
+        .when(t.rlike(_SIGNED_INT) & t.try_cast("bigint").isNotNull(), F.greatest(t.try_cast("bigint"), F.lit(1).cast("bigint")))
         .otherwise(F.lit(None).cast("bigint"))
     )
 

@@ -143,7 +143,8 @@ q AS (
   SELECT request_id,
          CASE WHEN raw IS NULL OR p = '' THEN 1
               WHEN regexp_full_match(p, '[+-]?[0-9]+') AND starts_with(p, '-') THEN 1
-              WHEN regexp_full_match(p, '[+-]?[0-9]+') THEN greatest(TRY_CAST(p AS BIGINT), 1)
+              WHEN regexp_full_match(p, '[+-]?[0-9]+') AND TRY_CAST(p AS BIGINT) IS NOT NULL
+                   THEN greatest(TRY_CAST(p AS BIGINT), 1)
               ELSE NULL END AS page
   FROM t),
 f AS (
