@@ -279,3 +279,19 @@ STAGED_POSTS_SQL = (
     + POST_CASES_SQL
     + ")\n"
 )
+
+LANDED_POSTS_SQL = _POSTS_PARSED + """
+SELECT request_id, caller_id, malformed, title, description, value FROM f
+"""
+
+LANDED_SIGNUPS_SQL = """
+WITH r AS (SELECT DISTINCT request_id, body FROM ong_signups),
+p AS (SELECT *, try(json(body)) AS j FROM r)
+SELECT request_id,
+       body IS NULL OR j IS NULL OR json_type(j) <> 'OBJECT' AS malformed,
+""" + ",\n".join(
+    f"""       CASE WHEN json_type(j) = 'OBJECT' AND json_type(j, '$.{c}') <> 'NULL' THEN
+         CASE WHEN json_type(j, '$.{c}') = 'VARCHAR' THEN json_extract_string(j, '$.{c}')
+              ELSE json_extract(j, '$.{c}')::VARCHAR END END AS {c}"""
+    for c in ONG_FIELDS
+) + "\nFROM p\n"

@@ -160,3 +160,12 @@ def test_issue_ids_retries_taken_keys(spark):
     ids = writes.issue_ids(reqs, taken, "s").collect()
     assert len(ids) == 200 and len({r.id for r in ids}) == 200
     assert not {r.id for r in ids} & {r.id for r in taken.collect()}
+
+
+def test_landed_logs_match_sql(spark, sf001, duck001, scratch):
+    posts = ingest.land_case_posts(spark, sf001, f"{scratch}/p").drop("received_at")
+    assert_matches_sql(posts, duck001, ingest.LANDED_POSTS_SQL)
+    signups = ingest.land_ong_signups(spark, sf001, f"{scratch}/s").drop("received_at")
+    assert_matches_sql(signups, duck001, ingest.LANDED_SIGNUPS_SQL)
+    raw = spark.read.parquet(f"{sf001}/case_posts.parquet")
+    assert posts.count() == raw.select("request_id").distinct().count()
