@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from casebook.operators.numbering import dense_number
 from casebook.operators.skew import split_hot_join
 from casebook.schemas import PAGE_SIZE
+from casebook.session import materialize
 
 INCIDENT_COLUMNS = ["id", "title", "description", "value", "ong_id"]
 CONTACT_COLUMNS = ["name", "whatsapp", "email", "city", "uf"]
@@ -60,8 +61,12 @@ def assign_pages(df: DataFrame, key: str = "id", size: int = PAGE_SIZE) -> DataF
 
 
 def feed_pages(incidents: DataFrame, ongs: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
-    """``id, row_number, page, position`` for every row of the feed."""
-    return assign_pages(feed_ids(incidents, ongs), "id", size)
+    """``id, row_number, page, position`` for every row of the feed.
+
+    The narrow list of feed ids is written once, since numbering reads it
+    three times (quantiles, the numbering window and the bucket sizes).
+    """
+    return assign_pages(materialize(feed_ids(incidents, ongs), "feed-ids"), "id", size)
 
 
 def with_details(rows: DataFrame, incidents: DataFrame, ongs: DataFrame) -> DataFrame:

@@ -171,14 +171,15 @@ def apply_request_log(
     """Nightly run over a log window: register sign-ups, post cases and apply
     deletes, each judged against the tables as stored before the run.
 
-    Writes ``ongs`` (stored plus accepted sign-ups), the three receipt tables
-    and the new ``incidents`` table (surviving stored cases plus accepted
-    posts) under the output folder, and returns the new incidents table.
+    Appends accepted sign-ups to ``<out>/ongs.parquet`` (the registry's own
+    ongs table when ``out_dir`` is the registry folder), writes the three
+    receipt tables and the new ``incidents`` table (surviving stored cases
+    plus accepted posts) under the output folder, and returns the new
+    incidents table.
     """
     reg = Registry(spark, tables_dir)
     out = _out(spark, out_dir, "apply-request-log")
     ongs, incidents = reg.ongs(), reg.incidents()
-    write_table(ongs, f"{out}/ongs.parquet")
     register_signups(reg.table("ong_signups"), ongs, out, salt)
     posted = _save(
         writes.post(land_log(reg.table("case_posts"), CASE_FIELDS), incidents, ongs, strict=True),
