@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casebook.operators.numbering import dense_number
+from casebook.operators.rows import paginate
 from casebook.operators.skew import split_hot_join
 from casebook.schemas import PAGE_SIZE
 from casebook.session import materialize
@@ -20,8 +21,8 @@ INCIDENT_COLUMNS = ["id", "title", "description", "value", "ong_id"]
 CONTACT_COLUMNS = ["name", "whatsapp", "email", "city", "uf"]
 FEED_COLUMNS = INCIDENT_COLUMNS + CONTACT_COLUMNS
 
-# Pages up to this depth are cut with a bounded top-k; deeper pages are cut
-# from the dense numbering, whose cost does not grow with the page number.
+# Pages up to this depth are found from the smallest incident ids; deeper
+# pages are cut from the dense numbering, whose cost does not grow with depth.
 TOP_K_DEPTH = 10000
 
 
@@ -79,20 +80,52 @@ def with_details(rows: DataFrame, incidents: DataFrame, ongs: DataFrame) -> Data
     return split_hot_join(with_case, owner_contacts(ongs), "ong_id", "inner")
 
 
+def first_feed_ids(incidents: DataFrame, ongs: DataFrame, wanted: int) -> list[int]:
+    """The ``wanted`` smallest ids of incidents that have an NGO.
+
+    Takes the smallest ``n`` incident ids (a bounded top-n per partition),
+    keeps those whose owner exists by scanning ``ongs`` against a broadcast
+    of just those ``n`` rows, and doubles ``n`` while orphans leave fewer than
+    ``wanted``.  Any feed id outside the smallest ``n`` incidents is larger
+    than all of them, so the answer is exact; neither table is shuffled.
+    """
+    n = max(wanted * 2, 64)
+    total = None
+    while True:
+        candidates = incidents.select("id", "ong_id").orderBy("id").limit(n)
+        owned = candidates.join(
+            F.broadcast(ongs.select(F.col("id").alias("ong_id")).join(F.broadcast(candidates), "ong_id", "left_semi")),
+            "ong_id",
+            "left_semi",
+        )
+        ids = [r.id for r in owned.orderBy("id").limit(wanted).collect()]
+        if len(ids) >= wanted:
+            return ids
+        if total is None:
+            total = incidents.count()
+        if n >= total:
+            return ids
+        n *= 4
+
+
 def feed_page(incidents: DataFrame, ongs: DataFrame, page: int = 1, size: int = PAGE_SIZE) -> DataFrame:
     """One feed page: rows ``(page-1)*size+1 .. page*size`` of the joined feed
     by incident id, with ``total_count``.  Pages below 1 mean page 1; a page
-    past the end is empty."""
+    past the end is empty.
+
+    Shallow pages are found from the smallest incident ids; deep pages from
+    the dense numbering, whose cost does not grow with the page number.  The
+    at most ``size`` ids of the page then reach the scans as pushed-down
+    ``IN`` filters, so only the row groups holding them are read.
+    """
     page = max(1, int(page))
     skip = (page - 1) * size
-    ids = feed_ids(incidents, ongs)
     if skip + size <= TOP_K_DEPTH:
-        chosen = ids.orderBy("id").offset(skip).limit(size)
+        ids = first_feed_ids(incidents, ongs, skip + size)[skip:]
     else:
-        numbered = dense_number(ids, "id")
-        chosen = numbered.where(F.col("row_number").between(skip + 1, skip + size)).select("id")
-    # `chosen` holds at most `size` unique ids, so these broadcasts are
-    # bounded; the large tables are scanned in place without a shuffle.
-    rows = incidents.select(*INCIDENT_COLUMNS).join(F.broadcast(chosen), "id", "left_semi")
-    detailed = owner_contacts(ongs).join(F.broadcast(rows), "ong_id")
+        ids = [r.id for r in paginate(feed_ids(incidents, ongs), "id", page, size).collect()]
+    rows = incidents.select(*INCIDENT_COLUMNS).where(F.col("id").isin(ids))
+    owners = [r.ong_id for r in rows.select("ong_id").distinct().collect()]
+    contacts = owner_contacts(ongs).where(F.col("ong_id").isin(owners))
+    detailed = rows.join(F.broadcast(contacts), "ong_id")
     return detailed.select(*FEED_COLUMNS, count_incidents(incidents).alias("total_count")).orderBy("id")

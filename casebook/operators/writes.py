@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from casebook.functions.keys import hex_id
 from casebook.functions.parsing import parse_amount, parse_case_id
 from casebook.functions.rules import email_ok, too_long_columns
-from casebook.operators.constraints import missing_any
+from casebook.operators.constraints import check_primary_key, missing_any
 from casebook.operators.lookups import lookup_case_owner
 from casebook.operators.numbering import dense_number
+from casebook.operators.rows import exclude_ids
 from casebook.operators.skew import split_hot_join
 from casebook.schemas import (
     ACCEPTED,
@@ -94,7 +95,9 @@ def issue_ids(requests: DataFrame, taken: DataFrame, salt: str) -> DataFrame:
             free = cands.join(hit, "id", "left_anti")
         choice = free.groupBy("request_id").agg(F.min(F.struct("attempt", "id")).alias("_c"))
         choice = choice.select("request_id", F.col("_c.id").alias("id"))
-        winners = materialize(choice.groupBy("id").agg(F.min("request_id").alias("request_id")), "ong-ids")
+        # A key chosen by several requests goes to the lowest request id.
+        flagged = check_primary_key(choice, None, "id", "request_id")
+        winners = materialize(flagged.where(~F.col("duplicate_key")).select("request_id", "id"), "ong-ids")
         assigned = winners if assigned is None else assigned.unionByName(winners)
         pending = materialize(pending.join(winners.select("request_id"), "request_id", "left_anti"), "ong-ids-pending")
         first_attempt += ATTEMPTS_PER_ROUND
@@ -218,4 +221,4 @@ def authorize_deletes(targets: DataFrame) -> DataFrame:
 def surviving_cases(incidents: DataFrame, targets: DataFrame) -> DataFrame:
     """Stored incidents that no owner's request deletes."""
     deleted = targets.where(F.col("owns")).select("id").distinct()
-    return incidents.join(deleted, "id", "left_anti")
+    return exclude_ids(incidents, deleted, "id")
