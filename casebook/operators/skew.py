@@ -23,13 +23,17 @@ HOT_SHARE = 1.0 / 256
 def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE) -> list:
     """Keys of ``df`` holding at least ``share`` of its rows.
 
-    One aggregation job: counts are combined on the map side, the total is a
-    scalar subquery, and at most ``1/share`` keys reach the driver.
+    One aggregation job: ``rollup`` counts every key and, in the same pass,
+    all rows together (the grand-total row, marked by ``grouping_id``).
+    Counts are combined on the map side.  At most ``1/share`` keys can reach
+    the threshold and the total is at least every key's count, so the
+    ``1/share + 1`` largest counts hold both; no more rows reach the driver.
     """
-    total = df.agg(F.count(F.lit(1))).scalar()
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_hits"))
-    hot = counts.where(F.col("_hits") >= total * F.lit(share)).select(key)
-    return [row[0] for row in hot.collect()]
+    limit = int(1 / share) + 1
+    counts = df.rollup(key).agg(F.count(F.lit(1)).alias("_hits"), F.grouping_id().alias("_total"))
+    top = counts.orderBy(F.col("_hits").desc(), F.col("_total").desc()).limit(limit).collect()
+    total = next((r["_hits"] for r in top if r["_total"] == 1), 0)
+    return [r[key] for r in top if r["_total"] == 0 and r[key] is not None and r["_hits"] >= total * share]
 
 
 def split_hot_join(

@@ -10,7 +10,7 @@ from casebook.operators.skew import split_hot_join
 from casebook.sources.requests import distinct_requests
 from casebook.sources.tables import Registry
 from casebook.session import materialize, new_output_dir
-from casebook.sources.export import page_documents, write_json_lines
+from casebook.sources.export import page_documents
 from casebook.functions.parsing import parse_page
 from casebook.schemas import PAGE_SIZE
 
@@ -90,8 +90,12 @@ def answer_feed_reads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_feed_pages_json(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export every page of the feed as the JSON document the feed route
-    returns for it (``{"incidents": [...]}``), written one page per line with
-    its page number and counts; returns ``page, row_count, total_count, body``.
+    returns for it (``{"incidents": [...]}``); returns ``page, row_count,
+    total_count, body``.
+
+    The documents are built once and kept as a Parquet table; the export
+    folder holds one JSON object per page, the page's document with its
+    page number and counts in front.
     """
     reg = Registry(spark, tables_dir)
     out = out_dir or new_output_dir(spark, "export-feed-pages")
@@ -99,11 +103,16 @@ def export_feed_pages_json(spark: SparkSession, tables_dir: str, out_dir: str |
     pages = materialize(ops.feed_pages(incidents, ongs, PAGE_SIZE), "feed-pages")
     rows = ops.with_details(pages.select("id", "page", "position"), incidents, ongs)
     docs = page_documents(rows, ops.count_incidents(incidents))
-    path = write_json_lines(docs, f"{out}/feed_pages.json")
-    written = spark.read.schema(docs.schema).json(path)
-    return written.select(
-        "page", "row_count", "total_count", F.to_json(F.struct("incidents")).alias("body")
+    bodies = docs.select("page", "row_count", "total_count", F.to_json(F.struct("incidents")).alias("body"))
+    saved = materialize(bodies, "feed-page-documents")
+    line = F.concat(
+        F.lit('{"page":'), F.col("page").cast("string"),
+        F.lit(',"row_count":'), F.col("row_count").cast("string"),
+        F.lit(',"total_count":'), F.col("total_count").cast("string"),
+        F.lit(","), F.expr("substring(body, 2)"),
     )
+    saved.select(line.alias("value")).write.mode("overwrite").text(f"{out}/feed_pages.json")
+    return saved
 
 
 # DuckDB statements stating what the feed jobs return, over tables registered

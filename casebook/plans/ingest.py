@@ -141,15 +141,14 @@ def cases_after_deletes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return writes.surviving_cases(reg.incidents(), _delete_targets(reg))
 
 
-def delete_case_log(deletes_log: DataFrame, incidents: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
-    """Apply a delete log: write receipts and the surviving incidents to
-    ``<out>``; return both as read back."""
+def judge_delete_log(deletes_log: DataFrame, incidents: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
+    """Judge a delete log: write its receipts to ``<out>``; return them (as
+    read back) and the delete targets, from which survivors follow."""
     from casebook.session import materialize
 
     targets = materialize(writes.delete_targets(distinct_requests(deletes_log), incidents), "delete-targets")
     receipts = _save(writes.authorize_deletes(targets), out, "case_delete_receipts")
-    survivors = _save(writes.surviving_cases(incidents, targets), out, "incidents")
-    return receipts, survivors
+    return receipts, targets
 
 
 def delete_cases(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -158,7 +157,9 @@ def delete_cases(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     location (the input is left unchanged) and returns one receipt per request."""
     reg = Registry(spark, tables_dir)
     out = _out(spark, out_dir, "delete-cases")
-    receipts, _ = delete_case_log(reg.table("case_deletes"), reg.incidents(), out)
+    incidents = reg.incidents()
+    receipts, targets = judge_delete_log(reg.table("case_deletes"), incidents, out)
+    write_table(writes.surviving_cases(incidents, targets), f"{out}/incidents.parquet")
     return receipts
 
 
@@ -186,7 +187,8 @@ def apply_request_log(
         out,
         "case_post_receipts",
     )
-    _, survivors = delete_case_log(reg.table("case_deletes"), incidents, f"{out}/after_deletes")
+    _, targets = judge_delete_log(reg.table("case_deletes"), incidents, out)
+    survivors = writes.surviving_cases(incidents, targets)
     new_table = survivors.unionByName(writes.new_case_rows(posted))
     return _save(new_table.select(*[f.name for f in INCIDENTS.fields]), out, "incidents")
 
