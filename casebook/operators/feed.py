@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from casebook.operators.numbering import dense_number
 from casebook.operators.rows import paginate
-from casebook.operators.skew import split_hot_join
+from casebook.operators.skew import hot_keys, split_hot_join
 from casebook.schemas import PAGE_SIZE
 from casebook.session import materialize
 
@@ -37,16 +37,26 @@ def count_incidents(incidents: DataFrame) -> Column:
     return incidents.agg(F.count(F.lit(1)).cast("bigint")).scalar()
 
 
+def hot_owners(incidents: DataFrame) -> list:
+    """Owners holding a large share of all incidents.
+
+    Any subset of incidents holds at most as many rows per owner as the whole
+    table, so this one list, measured on a single column of the table, also
+    bounds the per-owner load of joins over subsets of it.
+    """
+    return hot_keys(incidents.select("ong_id"), "ong_id")
+
+
 def join_incidents_ongs(incidents: DataFrame, ongs: DataFrame) -> DataFrame:
     """Every incident next to its NGO's contact columns (inner join)."""
     joined = split_hot_join(incidents.select(*INCIDENT_COLUMNS), owner_contacts(ongs), "ong_id", "inner")
     return joined.select(*FEED_COLUMNS)
 
 
-def feed_ids(incidents: DataFrame, ongs: DataFrame) -> DataFrame:
+def feed_ids(incidents: DataFrame, ongs: DataFrame, hot: list | None = None) -> DataFrame:
     """Ids of the incidents the feed can show (those with an existing NGO)."""
     owned = split_hot_join(
-        incidents.select("id", "ong_id"), ongs.select(F.col("id").alias("ong_id")), "ong_id", "left_semi"
+        incidents.select("id", "ong_id"), ongs.select(F.col("id").alias("ong_id")), "ong_id", "left_semi", hot=hot
     )
     return owned.select("id")
 
@@ -61,23 +71,24 @@ def assign_pages(df: DataFrame, key: str = "id", size: int = PAGE_SIZE) -> DataF
     )
 
 
-def feed_pages(incidents: DataFrame, ongs: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
+def feed_pages(incidents: DataFrame, ongs: DataFrame, size: int = PAGE_SIZE, hot: list | None = None) -> DataFrame:
     """``id, row_number, page, position`` for every row of the feed.
 
     The narrow list of feed ids is written once, since numbering reads it
     three times (quantiles, the numbering window and the bucket sizes).
     """
-    return assign_pages(materialize(feed_ids(incidents, ongs), "feed-ids"), "id", size)
+    return assign_pages(materialize(feed_ids(incidents, ongs, hot), "feed-ids"), "id", size)
 
 
-def with_details(rows: DataFrame, incidents: DataFrame, ongs: DataFrame) -> DataFrame:
+def with_details(rows: DataFrame, incidents: DataFrame, ongs: DataFrame, hot: list | None = None) -> DataFrame:
     """Attach incident and NGO columns to rows keyed by incident ``id``.
 
-    The NGO join is split on hot owners: one NGO can own a large share of
-    the cases on the selected pages.
+    The NGO join is split on hot owners (measured on the whole incidents
+    table unless given): one NGO can own a large share of the selected cases.
     """
     with_case = rows.join(incidents.select(*INCIDENT_COLUMNS), "id")
-    return split_hot_join(with_case, owner_contacts(ongs), "ong_id", "inner")
+    keys = hot_owners(incidents) if hot is None else hot
+    return split_hot_join(with_case, owner_contacts(ongs), "ong_id", "inner", hot=keys)
 
 
 def first_feed_ids(incidents: DataFrame, ongs: DataFrame, wanted: int) -> list[int]:

@@ -66,11 +66,12 @@ def answer_page_requests(requests: DataFrame, incidents: DataFrame, ongs: DataFr
     written once to the work folder, since several later steps read them.
     """
     requests = materialize(requests, "feed-requests")
-    pages = materialize(ops.feed_pages(incidents, ongs, PAGE_SIZE), "feed-pages")
+    hot = ops.hot_owners(incidents)
+    pages = materialize(ops.feed_pages(incidents, ongs, PAGE_SIZE, hot), "feed-pages")
     wanted = requests.select("page").distinct()
     # Only the pages someone asked for get their details attached.
     on_pages = pages.join(wanted, "page", "left_semi").select("id", "page", "position")
-    page_rows = materialize(ops.with_details(on_pages, incidents, ongs), "feed-page-rows")
+    page_rows = materialize(ops.with_details(on_pages, incidents, ongs, hot), "feed-page-rows")
     # Most reads ask for the first pages: split hot pages off the shuffle.
     answered = split_hot_join(requests, page_rows, "page", "inner")
     return answered.select(
@@ -100,8 +101,9 @@ def export_feed_pages_json(spark: SparkSession, tables_dir: str, out_dir: str |
     reg = Registry(spark, tables_dir)
     out = out_dir or new_output_dir(spark, "export-feed-pages")
     incidents, ongs = reg.incidents(), reg.ongs()
-    pages = materialize(ops.feed_pages(incidents, ongs, PAGE_SIZE), "feed-pages")
-    rows = ops.with_details(pages.select("id", "page", "position"), incidents, ongs)
+    hot = ops.hot_owners(incidents)
+    pages = materialize(ops.feed_pages(incidents, ongs, PAGE_SIZE, hot), "feed-pages")
+    rows = ops.with_details(pages.select("id", "page", "position"), incidents, ongs, hot)
     docs = page_documents(rows, ops.count_incidents(incidents))
     bodies = docs.select("page", "row_count", "total_count", F.to_json(F.struct("incidents")).alias("body"))
     saved = materialize(bodies, "feed-page-documents")

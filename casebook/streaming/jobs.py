@@ -158,8 +158,9 @@ def stream_answer_feed_reads(
     out, ckpt = _paths(spark, out_dir, checkpoint, "stream-feed")
     reg = Registry(spark, tables_dir)
     incidents, ongs = reg.incidents(), reg.ongs()
-    pages = feed_ops.feed_pages(incidents, ongs, PAGE_SIZE).select("id", "page", "position")
-    page_rows = materialize(feed_ops.with_details(pages, incidents, ongs), "stream-feed-rows")
+    hot = feed_ops.hot_owners(incidents)
+    pages = feed_ops.feed_pages(incidents, ongs, PAGE_SIZE, hot).select("id", "page", "position")
+    page_rows = materialize(feed_ops.with_details(pages, incidents, ongs, hot), "stream-feed-rows")
     total = incidents.count()
     table = f"{out}/feed_answers"
 
