@@ -298,3 +298,9 @@ SELECT request_id,
               ELSE json_extract(j, '$.{c}')::VARCHAR END END AS {c}"""
     for c in ONG_FIELDS
 ) + "\nFROM p\n"
+
+ACCEPTED_POSTS_SQL = (
+    "SELECT id, title, description, value, ong_id FROM ("
+    + POST_CASES_SQL
+    + ") WHERE status = 'accepted'\n"
+)

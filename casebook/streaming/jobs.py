@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from casebook.functions.parsing import parse_page
 from casebook.operators import feed as feed_ops
 from casebook.operators import lookups, writes
+from casebook.operators.numbering import dense_number
 from casebook.operators.skew import split_hot_join
 from casebook.schemas import (
     ACCEPTED,
@@ -224,6 +225,33 @@ def stream_post_cases(
     return read_table(spark, table, schema)
 
 
+def number_staged_posts(staged: DataFrame, incidents: DataFrame) -> DataFrame:
+    """New incidents rows from staged case posts: accepted posts numbered
+    after the highest stored id in ``request_id`` order, as a batch post
+    would number them."""
+    accepted = staged.where(F.col("status") == ACCEPTED)
+    numbered = dense_number(accepted, "request_id", "id", start=writes.max_case_id(incidents))
+    return numbered.select("id", "title", "description", "value", "ong_id")
+
+
+def publish_staged_posts(
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    checkpoint: str | None = None,
+    source: str | None = None,
+) -> DataFrame:
+    """Stage the case-post log with the stream job, then number the accepted
+    posts in batch and append them to ``<out>/incidents.parquet``; returns
+    the appended rows."""
+    out, _ = _paths(spark, out_dir, checkpoint, "publish-posts")
+    staged = stream_post_cases(spark, tables_dir, out, checkpoint, source)
+    incidents = Registry(spark, tables_dir).incidents()
+    path = f"{out}/incidents.parquet"
+    number_staged_posts(staged, incidents).write.mode("append").parquet(path)
+    return spark.read.parquet(path)
+
+
 # ---------------------------------------------------------------- sign-ups
 
 

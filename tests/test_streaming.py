@@ -89,3 +89,10 @@ def test_stream_jobs_over_whole_logs(spark, sf0001, scratch):
     staged = jobs.stream_post_cases(spark, sf0001, f"{scratch}/posts")
     posted = ingest.post_cases(spark, sf0001, f"{scratch}/posted").drop("id")
     assert rows_of(staged) == rows_of(posted)
+
+
+def test_publish_staged_posts_equals_batch_posting(spark, sf0001, scratch):
+    published = jobs.publish_staged_posts(spark, sf0001, f"{scratch}/pub")
+    posted = ingest.post_cases(spark, sf0001, f"{scratch}/posted")
+    accepted = posted.where(F.col("status") == "accepted").select("id", "title", "description", "value", "ong_id")
+    assert rows_of(published) == rows_of(accepted)
