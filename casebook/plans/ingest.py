@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from casebook.operators import writes
 from casebook.schemas import CASE_FIELDS, INCIDENTS, ONG_FIELDS, ONGS
-from casebook.session import new_output_dir
+from casebook.session import materialize, new_output_dir
 from casebook.sources.requests import distinct_requests, land_log
 from casebook.sources.tables import Registry, read_back, write_table
 
@@ -98,7 +98,7 @@ def post_case_log(
 ) -> DataFrame:
     """Judge and number a case-post log: write receipts, append accepted
     cases to ``<out>/incidents.parquet``, return the receipts."""
-    posts = land_log(posts_log, CASE_FIELDS)
+    posts = materialize(land_log(posts_log, CASE_FIELDS), "posts-landed")
     receipts = _save(writes.post(posts, incidents, ongs, strict), out, "case_post_receipts")
     write_table(writes.new_case_rows(receipts), f"{out}/incidents.parquet", "append")
     return receipts
@@ -144,8 +144,6 @@ def cases_after_deletes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def judge_delete_log(deletes_log: DataFrame, incidents: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
     """Judge a delete log: write its receipts to ``<out>``; return them (as
     read back) and the delete targets, from which survivors follow."""
-    from casebook.session import materialize
-
     targets = materialize(writes.delete_targets(distinct_requests(deletes_log), incidents), "delete-targets")
     receipts = _save(writes.authorize_deletes(targets), out, "case_delete_receipts")
     return receipts, targets
@@ -182,11 +180,8 @@ def apply_request_log(
     out = _out(spark, out_dir, "apply-request-log")
     ongs, incidents = reg.ongs(), reg.incidents()
     register_signups(reg.table("ong_signups"), ongs, out, salt)
-    posted = _save(
-        writes.post(land_log(reg.table("case_posts"), CASE_FIELDS), incidents, ongs, strict=True),
-        out,
-        "case_post_receipts",
-    )
+    posts = materialize(land_log(reg.table("case_posts"), CASE_FIELDS), "posts-landed")
+    posted = _save(writes.post(posts, incidents, ongs, strict=True), out, "case_post_receipts")
     _, targets = judge_delete_log(reg.table("case_deletes"), incidents, out)
     survivors = writes.surviving_cases(incidents, targets)
     new_table = survivors.unionByName(writes.new_case_rows(posted))

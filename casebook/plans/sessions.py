@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casebook.operators.lookups import lookup_ong_names
 from casebook.schemas import LOGIN_FIELDS
+from casebook.session import materialize
 from casebook.sources.requests import land_log
 from casebook.sources.tables import Registry
 
@@ -14,7 +15,9 @@ def answer_logons(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Resolve every distinct login to the NGO's name, or report that no NGO
     has the submitted id.  Only a JSON string counts as a login."""
     reg = Registry(spark, tables_dir)
-    logins = land_log(reg.table("logons"), LOGIN_FIELDS, string_only=True)
+    # Landed once: the bodies are parsed a single time, not again inside the
+    # filters that split hot logins from the rest.
+    logins = materialize(land_log(reg.table("logons"), LOGIN_FIELDS, string_only=True), "logons-landed")
     return lookup_ong_names(logins, reg.ongs())
 
 

@@ -106,8 +106,9 @@ def stream_answer_logons(
     table = f"{out}/logon_answers"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        logins = parse_body(batch, LOGIN_FIELDS, string_only=True)
+        logins = parse_body(batch, LOGIN_FIELDS, string_only=True).persist()
         _write(lookups.lookup_ong_names(logins, ongs), table, batch_id)
+        logins.unpersist()
 
     run_stream(_source(spark, tables_dir, "logons", source, max_files_per_trigger), process, ckpt)
     return read_table(spark, table, _schema("request_id long, status string, name string"))
@@ -203,7 +204,10 @@ def stream_post_cases(
     table = f"{out}/staged_case_posts"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        judged = writes.judge_posts(parse_body(batch, CASE_FIELDS), ongs, strict=True)
+        # Parsed once per micro-batch; the cache only saves work, since a
+        # lost block is recomputed from the batch.
+        posts = parse_body(batch, CASE_FIELDS).persist()
+        judged = writes.judge_posts(posts, ongs, strict=True)
         ok = F.col("status") == ACCEPTED
         _write(
             judged.select(
@@ -217,6 +221,7 @@ def stream_post_cases(
             table,
             batch_id,
         )
+        posts.unpersist()
 
     run_stream(_source(spark, tables_dir, "case_posts", source, max_files_per_trigger), process, ckpt)
     schema = _schema(
