@@ -56,17 +56,20 @@ def orphans(child: DataFrame, parent_keys: DataFrame, fk: str) -> DataFrame:
     return split_hot_join(child, parent_keys, fk, "left_anti")
 
 
-def check_primary_key(batch: DataFrame, existing: DataFrame | None, key: str, order: str = "request_id") -> DataFrame:
+def check_primary_key(
+    batch: DataFrame, existing: DataFrame | None, key: str, order: str = "request_id", hot: list | None = None
+) -> DataFrame:
     """Add ``duplicate_key``: true when ``key`` is already stored in
     ``existing`` or an earlier row of ``batch`` (by ``order``) has it.  The
     earliest request wins.  The per-key minimum is an aggregation combined on
-    the map side, so one key repeated by many rows stays cheap."""
+    the map side, so one key repeated by many rows stays cheap.  ``hot``
+    passes known hot keys to the join back (``[]`` when keys are hashes)."""
     facts = batch.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(order).alias("_first"))
     if existing is not None:
         stored = existing.select(key).distinct().withColumn("_stored", F.lit(True))
         facts = facts.join(stored, key, "left")
     else:
         facts = facts.withColumn("_stored", F.lit(None).cast("boolean"))
-    flagged = split_hot_join(batch, facts, key, "left")
+    flagged = split_hot_join(batch, facts, key, "left", hot=hot)
     dup = F.coalesce(F.col("_stored"), F.lit(False)) | F.coalesce(F.col(order) != F.col("_first"), F.lit(False))
     return flagged.withColumn("duplicate_key", dup).drop("_first", "_stored")

@@ -96,13 +96,15 @@ def issue_ids(requests: DataFrame, taken: DataFrame, salt: str) -> DataFrame:
         choice = free.groupBy("request_id").agg(F.min(F.struct("attempt", "id")).alias("_c"))
         choice = choice.select("request_id", F.col("_c.id").alias("id"))
         # A key chosen by several requests goes to the lowest request id.
-        flagged = check_primary_key(choice, None, "id", "request_id")
+        # Keys are uniform hashes, so no key can be hot: skip measuring.
+        flagged = check_primary_key(choice, None, "id", "request_id", hot=[])
         winners = materialize(flagged.where(~F.col("duplicate_key")).select("request_id", "id"), "ong-ids")
         assigned = winners if assigned is None else assigned.unionByName(winners)
-        pending = materialize(pending.join(winners.select("request_id"), "request_id", "left_anti"), "ong-ids-pending")
-        first_attempt += ATTEMPTS_PER_ROUND
-        if pending.isEmpty():
+        remaining = pending.join(winners.select("request_id"), "request_id", "left_anti")
+        if remaining.isEmpty():
             return assigned.select("request_id", "id")
+        pending = materialize(remaining, "ong-ids-pending")
+        first_attempt += ATTEMPTS_PER_ROUND
     raise RuntimeError("could not issue distinct NGO ids: candidate keys exhausted")
 
 
