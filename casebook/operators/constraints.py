@@ -1,6 +1,6 @@
 """Data-quality checks for the declared constraints of the registry.
 
-The original store declared these constraints but never enforced them, so
+The web service's store declares these constraints but never enforces them, so
 stored rows can break them.  Each check labels violating rows rather than
 failing a job.
 """

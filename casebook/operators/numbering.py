@@ -68,7 +68,8 @@ def dense_number(
     added to every row number.
     """
     n = buckets if buckets is not None else default_buckets(df)
-    points = split_points(df, key, n)
+    # Rank error of the quantiles stays well under one bucket's share.
+    points = split_points(df, key, n, max(DEFAULT_ACCURACY, 20 * n))
     staged = with_bucket(df, key, points)
     order = [F.col(key)] + [F.col(c) for c in (tiebreak or [])]
     local = staged.withColumn("_local", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order)))

@@ -138,7 +138,7 @@ def judge_posts(posts: DataFrame, ongs: DataFrame | None, strict: bool = True) -
     The first rule that applies wins: malformed; missing_field (no caller, or
     a field absent or JSON null); bad_amount; then, when ``strict``, too_long
     (title or description over 255 code points) and unknown_owner (the caller
-    is no NGO id); else accepted.  Without ``strict`` the original service's
+    is no NGO id); else accepted.  Without ``strict`` the web service's
     behaviour is kept: long text and orphan owners are stored.
     """
     amount = parse_amount(F.col("value"))

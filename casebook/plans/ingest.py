@@ -114,7 +114,7 @@ def post_cases(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
 
 
 def post_cases_lenient(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Post cases as the original service stored them: no length or owner
+    """Post cases as the web service stores them: no length or owner
     checks, so long text and orphan owners are accepted."""
     reg = Registry(spark, tables_dir)
     out = _out(spark, out_dir, "post-cases-lenient")

@@ -7,7 +7,8 @@ from tests.conftest import assert_matches_sql, rows_of
 
 
 def edge_tables(spark):
-    # Small registry: ids 4 and 10 were deleted, incident 3 is an orphan.
+    # Small registry made up for the test: ids 4 and 10 were deleted,
+    # incident 3 is an orphan.
     ongs = spark.createDataFrame(
         [
             ("0a1b2c3d", "Patas Unidas", "contato@patas.example", "5511000000001", "São Paulo", "SP"),

@@ -70,7 +70,7 @@ def edge_deletes(spark):
 
 
 def sequential_replay(incidents, requests):
-    """Apply delete requests one at a time, as the original route did."""
+    """Apply delete requests one at a time, as the delete route does."""
     table = {r.id: r.ong_id for r in incidents}
     seen, receipts = set(), {}
     for rid, raw, caller in sorted(requests):
