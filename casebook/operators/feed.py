@@ -83,12 +83,15 @@ def feed_pages(incidents: DataFrame, ongs: DataFrame, size: int = PAGE_SIZE, hot
 def with_details(rows: DataFrame, incidents: DataFrame, ongs: DataFrame, hot: list | None = None) -> DataFrame:
     """Attach incident and NGO columns to rows keyed by incident ``id``.
 
+    The owner is looked up on narrow ``(id, ong_id)`` rows and the wide text
+    columns are joined last, so long descriptions cross the network once.
     The NGO join is split on hot owners (measured on the whole incidents
     table unless given): one NGO can own a large share of the selected cases.
     """
-    with_case = rows.join(incidents.select(*INCIDENT_COLUMNS), "id")
+    owned = rows.join(incidents.select("id", "ong_id"), "id")
     keys = hot_owners(incidents) if hot is None else hot
-    return split_hot_join(with_case, owner_contacts(ongs), "ong_id", "inner", hot=keys)
+    contacts = split_hot_join(owned, owner_contacts(ongs), "ong_id", "inner", hot=keys)
+    return contacts.join(incidents.select("id", "title", "description", "value"), "id")
 
 
 def first_feed_ids(incidents: DataFrame, ongs: DataFrame, wanted: int) -> list[int]:

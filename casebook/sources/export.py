@@ -28,7 +28,8 @@ def page_documents(page_rows: DataFrame, total_count) -> DataFrame:
     """One row per non-empty feed page: ``page, row_count, total_count,
     incidents`` where ``incidents`` is the page's rows in id order."""
     row = F.struct(*[F.col(c) for c in FEED_COLUMNS])
-    grouped = page_rows.groupBy("page").agg(
+    # Rows move once, by page; no partial lists are built and shipped.
+    grouped = page_rows.repartition("page").groupBy("page").agg(
         F.count(F.lit(1)).cast("int").alias("row_count"),
         F.sort_array(F.collect_list(F.struct(F.col("id").alias("_order"), row.alias("_row")))).alias("_rows"),
     )
@@ -51,7 +52,9 @@ def owner_documents(incidents: DataFrame, counts: DataFrame) -> DataFrame:
     sized = split_hot_join(incidents.select(*INCIDENT_COLUMNS), counts, "ong_id", "inner")
     part = F.when(F.col("case_count") > MAX_DOCUMENT_ROWS, F.floor(F.col("id") / MAX_DOCUMENT_ROWS)).otherwise(0)
     row = F.struct(*[F.col(c) for c in INCIDENT_COLUMNS])
-    grouped = sized.withColumn("part", part.cast("bigint")).groupBy("ong_id", "part").agg(
+    # Rows move once, by document; no partial lists are built and shipped.
+    staged = sized.withColumn("part", part.cast("bigint")).repartition("ong_id", "part")
+    grouped = staged.groupBy("ong_id", "part").agg(
         F.sort_array(F.collect_list(F.struct(F.col("id").alias("_order"), row.alias("_row")))).alias("_rows")
     )
     return grouped.select("ong_id", "part", F.transform("_rows", lambda r: r["_row"]).alias("cases"))
