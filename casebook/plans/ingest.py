@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casebook.operators import writes
-from casebook.schemas import CASE_FIELDS, INCIDENTS, ONG_FIELDS, ONGS
+from casebook.schemas import CASE_FIELDS, INCIDENTS, ONG_FIELDS
 from casebook.session import materialize, new_output_dir
 from casebook.sources.requests import distinct_requests, land_log
 from casebook.sources.tables import Registry, read_back, write_table
