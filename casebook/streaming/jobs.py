@@ -79,8 +79,20 @@ def _source(spark: SparkSession, tables_dir: str, log: str, source: str | None,
     return stream_files(spark, path, log, max_files)
 
 
-def _write(df: DataFrame, table: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(batch_path(table, batch_id))
+def _write(df: DataFrame, table: str, batch_id: int, partition_by: str | None = None) -> None:
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(batch_path(table, batch_id))
+
+
+# Request facts of the delete stream are filed by a hash bucket of the case
+# id, so a micro-batch that corrects a few cases reads only their buckets.
+CASE_BUCKETS = 64
+
+
+def case_bucket(id_col):
+    return F.pmod(F.xxhash64(id_col), F.lit(CASE_BUCKETS)).cast("int")
 
 
 def read_table(spark: SparkSession, table: str, schema) -> DataFrame:
@@ -317,7 +329,7 @@ def stream_delete_cases(
     out, ckpt = _paths(spark, out_dir, checkpoint, "stream-deletes")
     owners = materialize(Registry(spark, tables_dir).incidents().select("id", "ong_id"), "stream-case-owners")
     facts_table, state_table, receipts_table = f"{out}/delete_facts", f"{out}/case_state", f"{out}/delete_receipts"
-    fact_schema = "request_id long, id long, found boolean, owns boolean"
+    fact_schema = "request_id long, id long, found boolean, owns boolean, case_bucket int"
     state_schema = "id long, first_ok long"
 
     def verdict(first_ok: str = "first_ok"):
@@ -331,7 +343,13 @@ def stream_delete_cases(
     def process(batch: DataFrame, batch_id: int) -> None:
         targets = writes.delete_targets(batch, owners)
         facts = materialize(
-            targets.select("request_id", "id", F.coalesce("_found", F.lit(False)).alias("found"), "owns"),
+            targets.select(
+                "request_id",
+                "id",
+                F.coalesce("_found", F.lit(False)).alias("found"),
+                "owns",
+                case_bucket(F.col("id")).alias("case_bucket"),
+            ),
             "stream-delete-facts",
         )
         old_state = earlier_batches(spark, state_table, batch_id, _schema(state_schema))
@@ -346,16 +364,17 @@ def stream_delete_cases(
         lowered = merged.where(
             F.col("batch_min").isNotNull() & (F.col("before").isNull() | (F.col("batch_min") < F.col("before")))
         )
-        new_receipts = facts.join(merged.select("id", "first_ok"), "id", "left").select(
+        new_receipts = facts.drop("case_bucket").join(merged.select("id", "first_ok"), "id", "left").select(
             "request_id", F.col("id").alias("incident_id"), verdict().alias("status")
         )
         old_facts = earlier_batches(spark, facts_table, batch_id, _schema(fact_schema))
+        changed = lowered.select("id", "first_ok", case_bucket(F.col("id")).alias("case_bucket"))
         corrected = (
-            old_facts.join(lowered.select("id", "first_ok"), "id")
+            old_facts.join(changed, ["case_bucket", "id"])
             .where(F.col("request_id") > F.col("first_ok"))
             .select("request_id", F.col("id").alias("incident_id"), verdict().alias("status"))
         )
-        _write(facts, facts_table, batch_id)
+        _write(facts, facts_table, batch_id, partition_by="case_bucket")
         _write(lowered.select("id", "first_ok"), state_table, batch_id)
         _write(new_receipts.unionByName(corrected), receipts_table, batch_id)
 
