@@ -24,6 +24,8 @@ FEED_COLUMNS = INCIDENT_COLUMNS + CONTACT_COLUMNS
 # Pages up to this depth are found from the smallest incident ids; deeper
 # pages are cut from the dense numbering, whose cost does not grow with depth.
 TOP_K_DEPTH = 10000
+# Most incident rows ever broadcast while looking for the first feed ids.
+MAX_CANDIDATES = 1_000_000
 
 
 def owner_contacts(ongs: DataFrame) -> DataFrame:
@@ -102,10 +104,15 @@ def first_feed_ids(incidents: DataFrame, ongs: DataFrame, wanted: int) -> list[i
     of just those ``n`` rows, and doubles ``n`` while orphans leave fewer than
     ``wanted``.  Any feed id outside the smallest ``n`` incidents is larger
     than all of them, so the answer is exact; neither table is shuffled.
+    When orphans are so many that ``n`` would pass ``MAX_CANDIDATES``, the
+    feed ids are found with the shuffled semi-join instead.
     """
     n = max(wanted * 2, 64)
     total = None
     while True:
+        if n > MAX_CANDIDATES:
+            top = feed_ids(incidents, ongs).orderBy("id").limit(wanted)
+            return [r.id for r in top.collect()]
         candidates = incidents.select("id", "ong_id").orderBy("id").limit(n)
         owned = candidates.join(
             F.broadcast(ongs.select(F.col("id").alias("ong_id")).join(F.broadcast(candidates), "ong_id", "left_semi")),

@@ -98,3 +98,12 @@ def test_export_feed_pages(spark, sf001, duck001, scratch):
         assert len(body["incidents"]) == doc.row_count
     written = spark.read.json(f"{scratch}/feed_pages.json")
     assert written.count() == len(docs)
+
+
+def test_first_ids_fall_back_when_orphans_dominate(spark, monkeypatch):
+    incidents, ongs = edge_tables(spark)
+    # With a tiny candidate cap the shuffled path must give the same page.
+    monkeypatch.setattr(ops, "MAX_CANDIDATES", 1)
+    assert ops.first_feed_ids(incidents, ongs, 7) == [1, 2, 5, 6, 7, 8, 9]
+    monkeypatch.setattr(ops, "MAX_CANDIDATES", 1_000_000)
+    assert ops.first_feed_ids(incidents, ongs, 7) == [1, 2, 5, 6, 7, 8, 9]
