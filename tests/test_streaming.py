@@ -1,5 +1,6 @@
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from casebook.plans import ingest, sessions
@@ -96,3 +97,31 @@ def test_publish_staged_posts_equals_batch_posting(spark, sf0001, scratch):
     posted = ingest.post_cases(spark, sf0001, f"{scratch}/posted")
     accepted = posted.where(F.col("status") == "accepted").select("id", "title", "description", "value", "ong_id")
     assert rows_of(published) == rows_of(accepted)
+
+
+@pytest.mark.parametrize(
+    "log,stream,batch",
+    [
+        ("feed_reads", "stream_answer_feed_reads", ("feed", "answer_feed_reads")),
+        ("profile_reads", "stream_profile_read_summary", ("profiles", "profile_read_summary")),
+        ("case_posts", "stream_post_cases", ("ingest", "post_cases")),
+    ],
+)
+def test_stream_restart_equals_batch(spark, sf0001, scratch, log, stream, batch):
+    import importlib
+
+    parts = split_log(spark, sf0001, log, f"{scratch}/parts", parts=3)
+    source = f"{scratch}/source"
+    os.makedirs(source)
+    out = f"{scratch}/out"
+    run = getattr(jobs, stream)
+    feed_files(parts[:1], source)
+    run(spark, sf0001, out, source=source, max_files_per_trigger=1)
+    feed_files(parts[1:], source)
+    final = run(spark, sf0001, out, source=source, max_files_per_trigger=1)
+    module, name = batch
+    fn = getattr(importlib.import_module(f"casebook.plans.{module}"), name)
+    want = fn(spark, sf0001, f"{scratch}/batch") if module == "ingest" else fn(spark, sf0001)
+    if module == "ingest":
+        want = want.drop("id")
+    assert rows_of(final) == rows_of(want)
