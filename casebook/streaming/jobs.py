@@ -145,12 +145,14 @@ def stream_profile_read_summary(
     table = f"{out}/profile_read_summary"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        joined = split_hot_join(batch.select("request_id", "caller_id"), counts, "caller_id", "left")
+        reads = batch.select("request_id", "caller_id").persist()
+        joined = split_hot_join(reads, counts, "caller_id", "left")
         _write(
             joined.select("request_id", "caller_id", F.coalesce("case_count", F.lit(0)).cast("bigint").alias("case_count")),
             table,
             batch_id,
         )
+        reads.unpersist()
 
     run_stream(_source(spark, tables_dir, "profile_reads", source, max_files_per_trigger), process, ckpt)
     return read_table(spark, table, _schema("request_id long, caller_id string, case_count long"))
@@ -180,6 +182,7 @@ def stream_answer_feed_reads(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         reqs = batch.select("request_id", parse_page(F.col("page")).alias("page")).where(F.col("page").isNotNull())
+        reqs = reqs.persist()
         answered = split_hot_join(reqs, page_rows, "page", "inner")
         _write(
             answered.select(
@@ -188,6 +191,7 @@ def stream_answer_feed_reads(
             table,
             batch_id,
         )
+        reqs.unpersist()
 
     run_stream(_source(spark, tables_dir, "feed_reads", source, max_files_per_trigger), process, ckpt)
     schema = _schema(
