@@ -51,3 +51,11 @@ def test_numbering_window_is_partitioned(spark, sf0001):
         if "_offset" in line:
             continue
         assert "_bucket" in line
+
+
+def test_feed_page_fetch_pushes_id_filters(spark, sf0001):
+    df = feed.incident_feed_page(spark, sf0001, 3)
+    df.collect()
+    text = df._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [In(id," in text
+    assert "In(ong_id," in text
