@@ -101,7 +101,7 @@ def first_feed_ids(incidents: DataFrame, ongs: DataFrame, wanted: int) -> list[i
 
     Takes the smallest ``n`` incident ids (a bounded top-n per partition),
     keeps those whose owner exists by scanning ``ongs`` against a broadcast
-    of just those ``n`` rows, and doubles ``n`` while orphans leave fewer than
+    of just those ``n`` rows, and widens ``n`` fourfold while orphans leave fewer than
     ``wanted``.  Any feed id outside the smallest ``n`` incidents is larger
     than all of them, so the answer is exact; neither table is shuffled.
     When orphans are so many that ``n`` would pass ``MAX_CANDIDATES``, the

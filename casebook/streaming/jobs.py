@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,7 +46,8 @@ def earlier_batches(spark: SparkSession, table: str, batch_id: int, schema) -> D
         return spark.createDataFrame([], schema)
     try:
         rows = spark.read.schema(_with_batch(schema)).parquet(table)
-    except Exception:  # nothing written yet
+    except AnalysisException:
+        # The table folder does not exist until a batch has written to it.
         return spark.createDataFrame([], schema)
     return rows.where(F.col(BATCH) < batch_id).drop(BATCH)
 
