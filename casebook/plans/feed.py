@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from casebook.operators import feed as ops
 from casebook.operators.skew import split_hot_join
 from casebook.sources.requests import distinct_requests
-from casebook.sources.tables import Registry
-from casebook.session import materialize, new_output_dir
+from casebook.sources.tables import Registry, read_back, write_table
+from casebook.session import materialize, new_output_dir, scratch
 from casebook.sources.export import page_documents
 from casebook.functions.parsing import parse_page
 from casebook.schemas import PAGE_SIZE
@@ -94,19 +94,21 @@ def export_feed_pages_json(spark: SparkSession, tables_dir: str, out_dir: str |
     returns for it (``{"incidents": [...]}``); returns ``page, row_count,
     total_count, body``.
 
-    The documents are built once and kept as a Parquet table; the export
-    folder holds one JSON object per page, the page's document with its
-    page number and counts in front.
+    The documents are built once and kept as a Parquet table in the output
+    folder beside the export, which holds one JSON object per page: the
+    page's document with its page number and counts in front.
     """
     reg = Registry(spark, tables_dir)
     out = out_dir or new_output_dir(spark, "export-feed-pages")
     incidents, ongs = reg.incidents(), reg.ongs()
-    hot = ops.hot_owners(incidents)
-    pages = materialize(ops.feed_pages(incidents, ongs, PAGE_SIZE, hot), "feed-pages")
-    rows = ops.with_details(pages.select("id", "page", "position"), incidents, ongs, hot)
-    docs = page_documents(rows, ops.count_incidents(incidents))
-    bodies = docs.select("page", "row_count", "total_count", F.to_json(F.struct("incidents")).alias("body"))
-    saved = materialize(bodies, "feed-page-documents")
+    with scratch(spark):
+        hot = ops.hot_owners(incidents)
+        pages = materialize(ops.feed_pages(incidents, ongs, PAGE_SIZE, hot), "feed-pages")
+        rows = ops.with_details(pages.select("id", "page", "position"), incidents, ongs, hot)
+        docs = page_documents(rows, ops.count_incidents(incidents))
+        bodies = docs.select("page", "row_count", "total_count", F.to_json(F.struct("incidents")).alias("body"))
+        path = write_table(bodies, f"{out}/feed_page_documents.parquet")
+    saved = read_back(spark, path)
     line = F.concat(
         F.lit('{"page":'), F.col("page").cast("string"),
         F.lit(',"row_count":'), F.col("row_count").cast("string"),

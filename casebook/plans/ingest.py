@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from casebook.operators import writes
 from casebook.schemas import CASE_FIELDS, INCIDENTS, ONG_FIELDS
-from casebook.session import materialize, new_output_dir
+from casebook.session import materialize, new_output_dir, scratch
 from casebook.sources.requests import distinct_requests, land_log
 from casebook.sources.tables import Registry, read_back, write_table
 
@@ -64,8 +64,9 @@ def register_signups(
     """Judge and register a sign-up log: write receipts, append accepted NGOs
     to ``<out>/ongs.parquet``, return the receipts."""
     signups = land_log(signups_log, ONG_FIELDS)
-    receipts = _save(writes.register(signups, ongs, salt, check_email), out, "ong_receipts")
-    write_table(writes.new_ong_rows(receipts), f"{out}/ongs.parquet", "append")
+    with scratch(signups.sparkSession):
+        receipts = _save(writes.register(signups, ongs, salt, check_email), out, "ong_receipts")
+        write_table(writes.new_ong_rows(receipts), f"{out}/ongs.parquet", "append")
     return receipts
 
 
@@ -98,9 +99,10 @@ def post_case_log(
 ) -> DataFrame:
     """Judge and number a case-post log: write receipts, append accepted
     cases to ``<out>/incidents.parquet``, return the receipts."""
-    posts = materialize(land_log(posts_log, CASE_FIELDS), "posts-landed")
-    receipts = _save(writes.post(posts, incidents, ongs, strict), out, "case_post_receipts")
-    write_table(writes.new_case_rows(receipts), f"{out}/incidents.parquet", "append")
+    with scratch(posts_log.sparkSession):
+        posts = materialize(land_log(posts_log, CASE_FIELDS), "posts-landed")
+        receipts = _save(writes.post(posts, incidents, ongs, strict), out, "case_post_receipts")
+        write_table(writes.new_case_rows(receipts), f"{out}/incidents.parquet", "append")
     return receipts
 
 
@@ -156,8 +158,9 @@ def delete_cases(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     reg = Registry(spark, tables_dir)
     out = _out(spark, out_dir, "delete-cases")
     incidents = reg.incidents()
-    receipts, targets = judge_delete_log(reg.table("case_deletes"), incidents, out)
-    write_table(writes.surviving_cases(incidents, targets), f"{out}/incidents.parquet")
+    with scratch(spark):
+        receipts, targets = judge_delete_log(reg.table("case_deletes"), incidents, out)
+        write_table(writes.surviving_cases(incidents, targets), f"{out}/incidents.parquet")
     return receipts
 
 
@@ -179,13 +182,14 @@ def apply_request_log(
     reg = Registry(spark, tables_dir)
     out = _out(spark, out_dir, "apply-request-log")
     ongs, incidents = reg.ongs(), reg.incidents()
-    register_signups(reg.table("ong_signups"), ongs, out, salt)
-    posts = materialize(land_log(reg.table("case_posts"), CASE_FIELDS), "posts-landed")
-    posted = _save(writes.post(posts, incidents, ongs, strict=True), out, "case_post_receipts")
-    _, targets = judge_delete_log(reg.table("case_deletes"), incidents, out)
-    survivors = writes.surviving_cases(incidents, targets)
-    new_table = survivors.unionByName(writes.new_case_rows(posted))
-    return _save(new_table.select(*[f.name for f in INCIDENTS.fields]), out, "incidents")
+    with scratch(spark):
+        register_signups(reg.table("ong_signups"), ongs, out, salt)
+        posts = materialize(land_log(reg.table("case_posts"), CASE_FIELDS), "posts-landed")
+        posted = _save(writes.post(posts, incidents, ongs, strict=True), out, "case_post_receipts")
+        _, targets = judge_delete_log(reg.table("case_deletes"), incidents, out)
+        survivors = writes.surviving_cases(incidents, targets)
+        new_table = survivors.unionByName(writes.new_case_rows(posted))
+        return _save(new_table.select(*[f.name for f in INCIDENTS.fields]), out, "incidents")
 
 
 # DuckDB statements stating what these jobs return.  They share the parsing

@@ -10,6 +10,7 @@ say) sets it first.
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -53,6 +54,10 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
     return f"{work_dir(spark)}/casebook/{job}-{uuid.uuid4().hex[:12]}"
 
 
+# Folders written by ``materialize`` in this process and not yet released.
+_MADE: list[str] = []
+
+
 def materialize(df, name: str = "stage"):
     """Write ``df`` to a fresh table in the work folder and read it back.
 
@@ -62,5 +67,30 @@ def materialize(df, name: str = "stage"):
     """
     spark = df.sparkSession
     path = new_output_dir(spark, name)
+    _MADE.append(path)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
+@contextmanager
+def scratch(spark: SparkSession):
+    """Remove the intermediate tables written inside the block when it ends.
+
+    For jobs whose result is read back from their own output folder: once the
+    outputs are written, nothing reads the intermediates any more.  Only
+    folders ``materialize`` created inside the block are removed.
+    """
+    start = len(_MADE)
+    try:
+        yield
+    finally:
+        made = _MADE[start:]
+        del _MADE[start:]
+        for path in made:
+            _delete(spark, path)

@@ -24,7 +24,7 @@ from casebook.schemas import (
     ONG_FIELDS,
     PAGE_SIZE,
 )
-from casebook.session import materialize, new_output_dir
+from casebook.session import materialize, new_output_dir, scratch
 from casebook.sources.requests import parse_body
 from casebook.sources.tables import Registry, stream_files
 
@@ -63,7 +63,14 @@ def run_stream(
     once everything present has been processed; otherwise it keeps running
     and the caller gets the running query."""
     deduped = source.dropDuplicates(["request_id"])
-    writer = deduped.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    spark = source.sparkSession
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        # Intermediate tables of a micro-batch are removed once it is written.
+        with scratch(spark):
+            process(batch, batch_id)
+
+    writer = deduped.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     if available_now:
         query = writer.trigger(availableNow=True).start()
         query.awaitTermination()
@@ -142,21 +149,22 @@ def stream_profile_read_summary(
     """Count, as profile reads arrive, how many cases each caller's list
     holds.  The per-owner counts are computed once at stream start."""
     out, ckpt = _paths(spark, out_dir, checkpoint, "stream-profiles")
-    counts = materialize(lookups.owner_case_counts(Registry(spark, tables_dir).incidents()), "owner-counts")
-    counts = counts.withColumnRenamed("ong_id", "caller_id")
-    table = f"{out}/profile_read_summary"
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        reads = batch.select("request_id", "caller_id").persist()
-        joined = split_hot_join(reads, counts, "caller_id", "left")
-        _write(
-            joined.select("request_id", "caller_id", F.coalesce("case_count", F.lit(0)).cast("bigint").alias("case_count")),
-            table,
-            batch_id,
-        )
-        reads.unpersist()
-
-    run_stream(_source(spark, tables_dir, "profile_reads", source, max_files_per_trigger), process, ckpt)
+    with scratch(spark):
+        counts = materialize(lookups.owner_case_counts(Registry(spark, tables_dir).incidents()), "owner-counts")
+        counts = counts.withColumnRenamed("ong_id", "caller_id")
+        table = f"{out}/profile_read_summary"
+
+        def process(batch: DataFrame, batch_id: int) -> None:
+            reads = batch.select("request_id", "caller_id").persist()
+            joined = split_hot_join(reads, counts, "caller_id", "left")
+            _write(
+                joined.select("request_id", "caller_id", F.coalesce("case_count", F.lit(0)).cast("bigint").alias("case_count")),
+                table,
+                batch_id,
+            )
+            reads.unpersist()
+
+        run_stream(_source(spark, tables_dir, "profile_reads", source, max_files_per_trigger), process, ckpt)
     return read_table(spark, table, _schema("request_id long, caller_id string, case_count long"))
 
 
@@ -176,26 +184,27 @@ def stream_answer_feed_reads(
     out, ckpt = _paths(spark, out_dir, checkpoint, "stream-feed")
     reg = Registry(spark, tables_dir)
     incidents, ongs = reg.incidents(), reg.ongs()
-    hot = feed_ops.hot_owners(incidents)
-    pages = feed_ops.feed_pages(incidents, ongs, PAGE_SIZE, hot).select("id", "page", "position")
-    page_rows = materialize(feed_ops.with_details(pages, incidents, ongs, hot), "stream-feed-rows")
-    total = incidents.count()
-    table = f"{out}/feed_answers"
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        reqs = batch.select("request_id", parse_page(F.col("page")).alias("page")).where(F.col("page").isNotNull())
-        reqs = reqs.persist()
-        answered = split_hot_join(reqs, page_rows, "page", "inner")
-        _write(
-            answered.select(
-                "request_id", "page", "position", *feed_ops.FEED_COLUMNS, F.lit(total).cast("bigint").alias("total_count")
-            ),
-            table,
-            batch_id,
-        )
-        reqs.unpersist()
-
-    run_stream(_source(spark, tables_dir, "feed_reads", source, max_files_per_trigger), process, ckpt)
+    with scratch(spark):
+        hot = feed_ops.hot_owners(incidents)
+        pages = feed_ops.feed_pages(incidents, ongs, PAGE_SIZE, hot).select("id", "page", "position")
+        page_rows = materialize(feed_ops.with_details(pages, incidents, ongs, hot), "stream-feed-rows")
+        total = incidents.count()
+        table = f"{out}/feed_answers"
+
+        def process(batch: DataFrame, batch_id: int) -> None:
+            reqs = batch.select("request_id", parse_page(F.col("page")).alias("page")).where(F.col("page").isNotNull())
+            reqs = reqs.persist()
+            answered = split_hot_join(reqs, page_rows, "page", "inner")
+            _write(
+                answered.select(
+                    "request_id", "page", "position", *feed_ops.FEED_COLUMNS, F.lit(total).cast("bigint").alias("total_count")
+                ),
+                table,
+                batch_id,
+            )
+            reqs.unpersist()
+
+        run_stream(_source(spark, tables_dir, "feed_reads", source, max_files_per_trigger), process, ckpt)
     schema = _schema(
         "request_id long, page long, position int, id long, title string, description string, "
         "value decimal(8,2), ong_id string, name string, whatsapp string, email string, city string, "
@@ -333,58 +342,59 @@ def stream_delete_cases(
     once.  Cases are looked up in the incidents table as it stood at start.
     """
     out, ckpt = _paths(spark, out_dir, checkpoint, "stream-deletes")
-    owners = materialize(Registry(spark, tables_dir).incidents().select("id", "ong_id"), "stream-case-owners")
-    facts_table, state_table, receipts_table = f"{out}/delete_facts", f"{out}/case_state", f"{out}/delete_receipts"
-    fact_schema = "request_id long, id long, found boolean, owns boolean, case_bucket int"
-    state_schema = "id long, first_ok long"
-
-    def verdict(first_ok: str = "first_ok"):
-        return (
-            F.when(~F.col("found"), F.lit(NOT_FOUND))
-            .when(F.col(first_ok).isNotNull() & (F.col("request_id") > F.col(first_ok)), F.lit(NOT_FOUND))
-            .when(F.col("request_id") == F.col(first_ok), F.lit(DELETED))
-            .otherwise(F.lit(FORBIDDEN))
-        )
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        targets = writes.delete_targets(batch, owners)
-        facts = materialize(
-            targets.select(
-                "request_id",
-                "id",
-                F.coalesce("_found", F.lit(False)).alias("found"),
-                "owns",
-                case_bucket(F.col("id")).alias("case_bucket"),
-            ),
-            "stream-delete-facts",
-        )
-        old_state = earlier_batches(spark, state_table, batch_id, _schema(state_schema))
-        named = facts.where(F.col("found")).select("id").distinct()
-        before = (
-            old_state.join(named, "id", "left_semi").groupBy("id").agg(F.min("first_ok").alias("before"))
-        )
-        mins = facts.where(F.col("owns")).groupBy("id").agg(F.min("request_id").alias("batch_min"))
-        merged = named.join(before, "id", "left").join(mins, "id", "left").withColumn(
-            "first_ok", F.least("before", "batch_min")
-        )
-        lowered = merged.where(
-            F.col("batch_min").isNotNull() & (F.col("before").isNull() | (F.col("batch_min") < F.col("before")))
-        )
-        new_receipts = facts.drop("case_bucket").join(merged.select("id", "first_ok"), "id", "left").select(
-            "request_id", F.col("id").alias("incident_id"), verdict().alias("status")
-        )
-        old_facts = earlier_batches(spark, facts_table, batch_id, _schema(fact_schema))
-        changed = lowered.select("id", "first_ok", case_bucket(F.col("id")).alias("case_bucket"))
-        corrected = (
-            old_facts.join(changed, ["case_bucket", "id"])
-            .where(F.col("request_id") > F.col("first_ok"))
-            .select("request_id", F.col("id").alias("incident_id"), verdict().alias("status"))
-        )
-        _write(facts, facts_table, batch_id, partition_by="case_bucket")
-        _write(lowered.select("id", "first_ok"), state_table, batch_id)
-        _write(new_receipts.unionByName(corrected), receipts_table, batch_id)
-
-    run_stream(_source(spark, tables_dir, "case_deletes", source, max_files_per_trigger), process, ckpt)
+    with scratch(spark):
+        owners = materialize(Registry(spark, tables_dir).incidents().select("id", "ong_id"), "stream-case-owners")
+        facts_table, state_table, receipts_table = f"{out}/delete_facts", f"{out}/case_state", f"{out}/delete_receipts"
+        fact_schema = "request_id long, id long, found boolean, owns boolean, case_bucket int"
+        state_schema = "id long, first_ok long"
+
+        def verdict(first_ok: str = "first_ok"):
+            return (
+                F.when(~F.col("found"), F.lit(NOT_FOUND))
+                .when(F.col(first_ok).isNotNull() & (F.col("request_id") > F.col(first_ok)), F.lit(NOT_FOUND))
+                .when(F.col("request_id") == F.col(first_ok), F.lit(DELETED))
+                .otherwise(F.lit(FORBIDDEN))
+            )
+
+        def process(batch: DataFrame, batch_id: int) -> None:
+            targets = writes.delete_targets(batch, owners)
+            facts = materialize(
+                targets.select(
+                    "request_id",
+                    "id",
+                    F.coalesce("_found", F.lit(False)).alias("found"),
+                    "owns",
+                    case_bucket(F.col("id")).alias("case_bucket"),
+                ),
+                "stream-delete-facts",
+            )
+            old_state = earlier_batches(spark, state_table, batch_id, _schema(state_schema))
+            named = facts.where(F.col("found")).select("id").distinct()
+            before = (
+                old_state.join(named, "id", "left_semi").groupBy("id").agg(F.min("first_ok").alias("before"))
+            )
+            mins = facts.where(F.col("owns")).groupBy("id").agg(F.min("request_id").alias("batch_min"))
+            merged = named.join(before, "id", "left").join(mins, "id", "left").withColumn(
+                "first_ok", F.least("before", "batch_min")
+            )
+            lowered = merged.where(
+                F.col("batch_min").isNotNull() & (F.col("before").isNull() | (F.col("batch_min") < F.col("before")))
+            )
+            new_receipts = facts.drop("case_bucket").join(merged.select("id", "first_ok"), "id", "left").select(
+                "request_id", F.col("id").alias("incident_id"), verdict().alias("status")
+            )
+            old_facts = earlier_batches(spark, facts_table, batch_id, _schema(fact_schema))
+            changed = lowered.select("id", "first_ok", case_bucket(F.col("id")).alias("case_bucket"))
+            corrected = (
+                old_facts.join(changed, ["case_bucket", "id"])
+                .where(F.col("request_id") > F.col("first_ok"))
+                .select("request_id", F.col("id").alias("incident_id"), verdict().alias("status"))
+            )
+            _write(facts, facts_table, batch_id, partition_by="case_bucket")
+            _write(lowered.select("id", "first_ok"), state_table, batch_id)
+            _write(new_receipts.unionByName(corrected), receipts_table, batch_id)
+
+        run_stream(_source(spark, tables_dir, "case_deletes", source, max_files_per_trigger), process, ckpt)
     return latest_receipts(spark, receipts_table)
 
 
