@@ -89,15 +89,18 @@ def _source(spark: SparkSession, tables_dir: str, log: str, source: str | None,
 
 
 def _write(df: DataFrame, table: str, batch_id: int, partition_by: str | None = None) -> None:
-    writer = df.write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(batch_path(table, batch_id))
+        # One file per partition value rather than one per task and value.
+        df.repartition(partition_by).write.mode("overwrite").partitionBy(partition_by).parquet(
+            batch_path(table, batch_id)
+        )
+    else:
+        df.write.mode("overwrite").parquet(batch_path(table, batch_id))
 
 
 # Request facts of the delete stream are filed by a hash bucket of the case
 # id, so a micro-batch that corrects a few cases reads only their buckets.
-CASE_BUCKETS = 64
+CASE_BUCKETS = 16
 
 
 def case_bucket(id_col):
