@@ -127,3 +127,20 @@ def test_issued_ids_do_not_depend_on_partitioning(spark, n, parts):
     a = {r.request_id: r.id for r in writes.issue_ids(reqs, taken, "p").collect()}
     b = {r.request_id: r.id for r in writes.issue_ids(reqs.repartition(parts), taken, "p").collect()}
     assert a == b and len(a) == n and len(set(a.values())) == n
+
+
+@SLOW
+@given(
+    keys=st.lists(st.one_of(st.none(), st.sampled_from(["a", "b", "c", "d", "e"])), min_size=0, max_size=200),
+    small_keys=st.sets(st.sampled_from(["a", "b", "c", "x"])),
+    how=st.sampled_from(["inner", "left", "left_semi", "left_anti"]),
+    share=st.sampled_from([0.01, 0.2, 0.5]),
+)
+def test_split_hot_join_equals_plain_join(spark, keys, small_keys, how, share):
+    from casebook.operators.skew import split_hot_join
+
+    large = spark.createDataFrame([(i, k) for i, k in enumerate(keys)], "rid long, key string")
+    small = spark.createDataFrame([(k, len(k)) for k in sorted(small_keys)], "key string, v int")
+    got = sorted(map(tuple, split_hot_join(large, small, "key", how, share=share).collect()), key=repr)
+    want = sorted(map(tuple, large.join(small, "key", how).collect()), key=repr)
+    assert got == want
