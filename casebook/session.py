@@ -73,9 +73,14 @@ def materialize(df, name: str = "stage"):
 
 
 def _delete(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+    """Remove a folder this process wrote, through Hadoop's file system API.
+    Sessions without a JVM gateway (Spark Connect) leave it in place."""
+    try:
+        context = spark.sparkContext
+    except (AttributeError, NotImplementedError):
+        return
+    hpath = context._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(context._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
 @contextmanager

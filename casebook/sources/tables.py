@@ -42,11 +42,11 @@ class Registry:
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` is a single file rather than a folder."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+    """True when ``path`` is a single Parquet file rather than a folder: a
+    file lists only itself as input, a folder lists the files inside it."""
+    files = spark.read.parquet(path).inputFiles()
+    name = path.rstrip("/").rsplit("/", 1)[-1]
+    return len(files) == 1 and files[0].rstrip("/").rsplit("/", 1)[-1] == name
 
 
 def stream_files(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
