@@ -15,7 +15,7 @@ from casebook.operators.numbering import dense_number
 from casebook.operators.rows import paginate
 from casebook.operators.skew import hot_keys, split_hot_join
 from casebook.schemas import PAGE_SIZE
-from casebook.session import materialize
+from casebook.session import materialize, scratch
 
 INCIDENT_COLUMNS = ["id", "title", "description", "value", "ong_id"]
 CONTACT_COLUMNS = ["name", "whatsapp", "email", "city", "uf"]
@@ -144,7 +144,10 @@ def feed_page(incidents: DataFrame, ongs: DataFrame, page: int = 1, size: int =
     if skip + size <= TOP_K_DEPTH:
         ids = first_feed_ids(incidents, ongs, skip + size)[skip:]
     else:
-        ids = [r.id for r in paginate(feed_ids(incidents, ongs), "id", page, size).collect()]
+        # Numbering reads the feed ids three times: write them once, and
+        # drop them as soon as the page's few ids are known.
+        with scratch(incidents.sparkSession):
+            ids = [r.id for r in paginate(materialize(feed_ids(incidents, ongs), "feed-ids"), "id", page, size).collect()]
     rows = incidents.select(*INCIDENT_COLUMNS).where(F.col("id").isin(ids))
     owners = [r.ong_id for r in rows.select("ong_id").distinct().collect()]
     contacts = owner_contacts(ongs).where(F.col("ong_id").isin(owners))
