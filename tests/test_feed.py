@@ -43,9 +43,14 @@ def test_feed_page_edges(spark, page, ids):
 
 
 def test_deep_page_uses_numbering(spark, monkeypatch):
+    from casebook.operators import rows
+
     incidents, ongs = edge_tables(spark)
     monkeypatch.setattr(ops, "TOP_K_DEPTH", 0)
     assert [r.id for r in ops.feed_page(incidents, ongs, 2).collect()] == [8, 9]
+    monkeypatch.setattr(rows, "TOP_K_DEPTH", 0)
+    assert [r.id for r in ops.feed_page(incidents, ongs, 1).collect()] == [1, 2, 5, 6, 7]
+    assert [r.id for r in ops.feed_page(incidents, ongs, 3).collect()] == []
 
 
 def test_pages_partition_the_join(spark, sf001):
