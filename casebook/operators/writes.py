@@ -84,15 +84,13 @@ def issue_ids(requests: DataFrame, taken: DataFrame, salt: str) -> DataFrame:
         used = taken.select("id")
         if assigned is not None:
             used = used.unionByName(assigned.select("id"))
-        if first_attempt == 0:
-            free = cands.join(used, "id", "left_anti")
-        else:
-            n = pending.count()
-            if n * ATTEMPTS_PER_ROUND <= BROADCAST_CANDIDATES:
-                hit = used.join(F.broadcast(cands.select("id")), "id", "left_semi")
-            else:
-                hit = used.join(cands.select("id"), "id", "left_semi")
+        # A measured, small candidate set is broadcast and the stored keys
+        # are scanned in place; a large one meets them in a shuffle join.
+        if pending.count() * ATTEMPTS_PER_ROUND <= BROADCAST_CANDIDATES:
+            hit = used.join(F.broadcast(cands.select("id")), "id", "left_semi")
             free = cands.join(hit, "id", "left_anti")
+        else:
+            free = cands.join(used, "id", "left_anti")
         choice = free.groupBy("request_id").agg(F.min(F.struct("attempt", "id")).alias("_c"))
         choice = choice.select("request_id", F.col("_c.id").alias("id"))
         # A key chosen by several requests goes to the lowest request id.
