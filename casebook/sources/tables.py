@@ -8,6 +8,7 @@ inferred.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from casebook.schemas import TABLES
@@ -44,7 +45,11 @@ class Registry:
 def is_file(spark: SparkSession, path: str) -> bool:
     """True when ``path`` is a single Parquet file rather than a folder: a
     file lists only itself as input, a folder lists the files inside it."""
-    files = spark.read.parquet(path).inputFiles()
+    try:
+        files = spark.read.parquet(path).inputFiles()
+    except AnalysisException:
+        # An empty folder has no schema to infer; it is still a folder.
+        return False
     name = path.rstrip("/").rsplit("/", 1)[-1]
     return len(files) == 1 and files[0].rstrip("/").rsplit("/", 1)[-1] == name
 

@@ -108,8 +108,12 @@ def case_bucket(id_col):
 
 
 def read_table(spark: SparkSession, table: str, schema) -> DataFrame:
-    """Everything a stream wrote to ``table``, without the batch column."""
-    return spark.read.schema(_with_batch(schema)).parquet(table).drop(BATCH)
+    """Everything a stream wrote to ``table``, without the batch column
+    (empty when no micro-batch has run yet)."""
+    try:
+        return spark.read.schema(_with_batch(schema)).parquet(table).drop(BATCH)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
 
 
 # ---------------------------------------------------------------- logins
@@ -403,7 +407,10 @@ def stream_delete_cases(
 
 def latest_receipts(spark: SparkSession, table: str) -> DataFrame:
     """The latest verdict per request from a receipts table with corrections."""
-    rows = spark.read.schema("request_id long, incident_id long, status string, batch_id long").parquet(table)
+    try:
+        rows = spark.read.schema("request_id long, incident_id long, status string, batch_id long").parquet(table)
+    except AnalysisException:
+        return spark.createDataFrame([], "request_id long, incident_id long, status string")
     latest = rows.groupBy("request_id").agg(
         F.max_by(F.struct("incident_id", "status"), F.col(BATCH)).alias("_r")
     )

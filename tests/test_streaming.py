@@ -125,3 +125,10 @@ def test_stream_restart_equals_batch(spark, sf0001, scratch, log, stream, batch)
     if module == "ingest":
         want = want.drop("id")
     assert rows_of(final) == rows_of(want)
+
+
+def test_stream_over_an_empty_source_folder(spark, sf0001, scratch):
+    source = f"{scratch}/empty"
+    os.makedirs(source)
+    assert jobs.stream_answer_logons(spark, sf0001, f"{scratch}/a", source=source).count() == 0
+    assert jobs.stream_delete_cases(spark, sf0001, f"{scratch}/b", source=source).count() == 0
