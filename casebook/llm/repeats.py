@@ -225,9 +225,10 @@ def _searcher(rule: Repeats):
 def with_repeats(docs: DataFrame, rule: Repeats) -> DataFrame:
     """Add ``repeats``, the distinct (start, windows) runs of repeated
     windows, to every row of ``docs``; NULL where there are none."""
-    keyed = docs.withColumn("doc_key", F.xxhash64("doc_id", "text"))
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns))
+    keyed = docs.select(row.alias("row"), "doc_id", F.xxhash64("doc_id", "text").alias("doc_key"), "text")
     places = repeated_windows(keyed, rule).groupBy("doc_id", "doc_key").agg(F.collect_set(F.struct("start", "windows")).alias("repeats"))
-    return keyed.join(places, _same_document(keyed, places), "left").select(*(keyed[c] for c in docs.columns), "repeats")
+    return keyed.join(places, _same_document(keyed, places), "left").select("row.*", "repeats")
 
 
 def removed_tokens(repeats: pa.Array, low: int, high: int, first: np.ndarray, window: int) -> np.ndarray:
