@@ -190,7 +190,8 @@ def group_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, distance:
     roots = connected_components(link_fingerprints(prints, distance))
     classes = classes.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
     classes = materialize(classes, "fingerprint-classes")
-    lowest = classes.groupBy("component").agg(F.min("first").alias("component_id"))
+    # Written, so that the classes of a very large component can be split.
+    lowest = materialize(classes.groupBy("component").agg(F.min("first").alias("component_id")), "components")
     ids = classes.join(lowest, "component").select("fingerprint", "component_id")
     return prints.join(ids, "fingerprint").select("doc_id", "fingerprint", "component_id")
 

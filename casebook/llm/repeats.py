@@ -126,7 +126,10 @@ def repeated_windows(docs: DataFrame, rule: Repeats) -> DataFrame:
     place = F.struct("doc_id", "doc_key", "start")
     found = materialize(docs.select("doc_id", "doc_key", "text").mapInArrow(runs, RUNS), "repeat-runs")
     anchors = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("content").alias("least"), F.max("content").alias("most"), F.min(place).alias("first"))
-    shared = materialize(found.join(anchors.where("n > 1"), "anchor"), "repeat-members")
+    # Written first, the counts join as a table of their own, and Spark can
+    # split the runs of a very common anchor over several tasks.
+    anchors = materialize(anchors.where("n > 1"), "repeat-anchors")
+    shared = materialize(found.join(anchors, "anchor"), "repeat-members")
 
     whole = shared.where("least = most")
     if rule.keep_first:
@@ -138,6 +141,7 @@ def repeated_windows(docs: DataFrame, rule: Repeats) -> DataFrame:
         copies = copies.where(~place.eqNullSafe(F.struct("example.doc_id", "example.doc_key", "example.start")))
 
     crowded = contents.groupBy("anchor").count().where(F.col("count") > CROWDED).select("anchor", F.lit(True).alias("crowded"))
+    crowded = materialize(crowded, "repeat-crowded")
     asked = contents.join(crowded, "anchor", "left").select("anchor", "example.*", F.coalesce("crowded", F.lit(False)).alias("crowded"))
     asked = asked.groupBy("doc_id", "doc_key").agg(F.collect_list(F.struct("anchor", "start", "windows", "crowded")).alias("asked"))
     texts = materialize(docs.join(asked, _same_document(docs, asked)).select(docs["doc_id"], docs["doc_key"], "text", "asked").mapInArrow(_extractor(rule), CONTENTS), "repeat-texts")
@@ -148,7 +152,7 @@ def repeated_windows(docs: DataFrame, rule: Repeats) -> DataFrame:
 
     single = texts.where("tokens is null").select(F.col("anchor").alias("same"), "doc_id", "doc_key", "start", "windows").distinct()
     counted = single.groupBy("same").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("first")).where("n > 1")
-    alone = single.join(counted, "same")
+    alone = single.join(materialize(counted, "repeat-single"), "same")
     if rule.keep_first:
         alone = alone.where(~place.eqNullSafe(F.col("first")))
     columns = ["doc_id", "doc_key", "start", "windows"]
