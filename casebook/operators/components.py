@@ -25,9 +25,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges, state = materialize(edges, "links"), None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
+        # Written, so that the links of a very common node can be split.
+        least = materialize(both.groupBy("a").agg(F.least("a", F.min("b")).alias("m")), "least")
         large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        lowest = large.groupBy("a").agg(F.min("b").alias("m"))
+        lowest = materialize(large.groupBy("a").agg(F.min("b").alias("m")), "lowest")
         moved = large.join(lowest, "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
         edges = materialize(moved.unionByName(lowest.withColumnRenamed("m", "b")).distinct(), "links")
         now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
