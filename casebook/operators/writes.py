@@ -156,18 +156,23 @@ def judge_posts(posts: DataFrame, ongs: DataFrame | None, strict: bool = True) -
     return judged.drop("_known") if strict else judged
 
 
-def max_case_id(incidents: DataFrame) -> Column:
-    """The highest stored case id, or 0 for an empty table (scalar subquery)."""
-    return incidents.agg(F.coalesce(F.max("id"), F.lit(0)).cast("bigint")).scalar()
+def max_case_id(incidents: DataFrame, issued: DataFrame | None = None) -> Column:
+    """The highest case id stored, or, given the table of ids issued so far,
+    ever used; 0 if there is none (scalar subquery)."""
+    ids = incidents.select("id") if issued is None else incidents.select("id").unionByName(issued.select("id"))
+    return ids.agg(F.coalesce(F.max("id"), F.lit(0)).cast("bigint")).scalar()
 
 
-def post(posts: DataFrame, incidents: DataFrame, ongs: DataFrame | None, strict: bool = True) -> DataFrame:
+def post(
+    posts: DataFrame, incidents: DataFrame, ongs: DataFrame | None, strict: bool = True, issued: DataFrame | None = None
+) -> DataFrame:
     """Receipts for landed case posts: ``request_id, status, id, ong_id,
-    title, description, value``.  Accepted posts get ids after the highest
-    stored id in ``request_id`` order; other receipts carry NULLs."""
+    title, description, value``.  Accepted posts get ids in ``request_id``
+    order after the highest stored id, or, given the table of ``issued`` ids,
+    after the highest ever used; other receipts carry NULLs."""
     judged = materialize(judge_posts(posts, ongs, strict), "posts-judged")
     accepted = judged.where(F.col("status") == ACCEPTED).select("request_id")
-    numbered = dense_number(accepted, "request_id", "id", start=max_case_id(incidents))
+    numbered = dense_number(accepted, "request_id", "id", start=max_case_id(incidents, issued))
     receipts = judged.join(numbered, "request_id", "left")
     ok = F.col("status") == ACCEPTED
     return receipts.select(

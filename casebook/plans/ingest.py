@@ -3,14 +3,17 @@ case posts and deletes, and the nightly run that applies all three.
 
 Jobs that write take an output folder; it defaults to a fresh folder under
 the session's work folder.  Written tables follow the registry layout
-(``<folder>/<name>.parquet``), so passing a registry folder appends to its
-tables in place.  Receipts are written before the rows they describe, and
+(``<folder>/<name>.parquet``).  Jobs that only add rows may be given the
+registry folder itself; jobs that write a new ``incidents`` table refuse it, as
+they read the old one meanwhile.  Receipts are written before the rows they describe, and
 those rows are taken from the written receipts, so a retried or recomputed
 step cannot issue different ids.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +21,7 @@ from casebook.operators import writes
 from casebook.schemas import CASE_FIELDS, INCIDENTS, ONG_FIELDS
 from casebook.session import materialize, new_output_dir, scratch
 from casebook.sources.requests import distinct_requests, land_log
-from casebook.sources.tables import Registry, read_back, write_table
+from casebook.sources.tables import Registry, read_back, refuse_overwrite, write_table
 
 # Salt of the hashed NGO keys.  A fixed salt makes a run repeatable; give
 # each new batch its own salt in production.
@@ -95,24 +98,31 @@ def register_ongs_checked_email(
 
 
 def post_case_log(
-    posts_log: DataFrame, incidents: DataFrame, ongs: DataFrame | None, out: str, strict: bool = True
+    posts_log: DataFrame,
+    incidents: DataFrame,
+    ongs: DataFrame | None,
+    out: str,
+    strict: bool = True,
+    issued: DataFrame | None = None,
 ) -> DataFrame:
-    """Judge and number a case-post log: write receipts, append accepted
-    cases to ``<out>/incidents.parquet``, return the receipts."""
+    """Judge and number a case-post log: write this run's receipts to a folder
+    of their own, append accepted cases to ``<out>/incidents.parquet`` and
+    their ids to ``<out>/case_post_receipts.parquet``, return the receipts."""
     with scratch(posts_log.sparkSession):
         posts = materialize(land_log(posts_log, CASE_FIELDS), "posts-landed")
-        receipts = _save(writes.post(posts, incidents, ongs, strict), out, "case_post_receipts")
+        receipts = _save(writes.post(posts, incidents, ongs, strict, issued), out, f"case_posts_judged/run-{uuid.uuid4().hex[:12]}")
+        write_table(receipts.where("id is not null").select("request_id", "id"), f"{out}/case_post_receipts.parquet", "append")
         write_table(writes.new_case_rows(receipts), f"{out}/incidents.parquet", "append")
     return receipts
 
 
 def post_cases(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Post funding cases from the post log: validate each (amount, lengths,
-    owner), number accepted ones after the highest stored id, append them and
-    return one receipt per request."""
+    owner), number accepted ones after the highest id ever issued, append them
+    and return one receipt per request."""
     reg = Registry(spark, tables_dir)
     out = _out(spark, out_dir, "post-cases")
-    return post_case_log(reg.table("case_posts"), reg.incidents(), reg.ongs(), out, strict=True)
+    return post_case_log(reg.table("case_posts"), reg.incidents(), reg.ongs(), out, issued=reg.table("case_post_receipts"))
 
 
 def post_cases_lenient(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -157,6 +167,7 @@ def delete_cases(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     location (the input is left unchanged) and returns one receipt per request."""
     reg = Registry(spark, tables_dir)
     out = _out(spark, out_dir, "delete-cases")
+    refuse_overwrite(spark, tables_dir, out)
     incidents = reg.incidents()
     with scratch(spark):
         receipts, targets = judge_delete_log(reg.table("case_deletes"), incidents, out)
@@ -173,19 +184,21 @@ def apply_request_log(
     """Nightly run over a log window: register sign-ups, post cases and apply
     deletes, each judged against the tables as stored before the run.
 
-    Appends accepted sign-ups to ``<out>/ongs.parquet`` (the registry's own
-    ongs table when ``out_dir`` is the registry folder), writes the three
-    receipt tables and the new ``incidents`` table (surviving stored cases
-    plus accepted posts) under the output folder, and returns the new
-    incidents table.
+    Writes a complete registry to the output folder, from which the next
+    night can start: all ``ongs``, old and new, and the new ``incidents``
+    (surviving stored cases plus accepted posts), with the three receipt
+    tables.  Returns the new incidents table.  The output folder must not be
+    the registry itself, which stays as it is.
     """
     reg = Registry(spark, tables_dir)
     out = _out(spark, out_dir, "apply-request-log")
+    refuse_overwrite(spark, tables_dir, out)
     ongs, incidents = reg.ongs(), reg.incidents()
     with scratch(spark):
+        write_table(ongs, f"{out}/ongs.parquet")
         register_signups(reg.table("ong_signups"), ongs, out, salt)
         posts = materialize(land_log(reg.table("case_posts"), CASE_FIELDS), "posts-landed")
-        posted = _save(writes.post(posts, incidents, ongs, strict=True), out, "case_post_receipts")
+        posted = _save(writes.post(posts, incidents, ongs, strict=True), out, "case_posts_judged")
         _, targets = judge_delete_log(reg.table("case_deletes"), incidents, out)
         survivors = writes.surviving_cases(incidents, targets)
         new_table = survivors.unionByName(writes.new_case_rows(posted))
@@ -227,7 +240,7 @@ s AS (
          WHEN NOT EXISTS (SELECT 1 FROM ongs o WHERE o.id = b.caller_id) THEN 'unknown_owner'
          ELSE 'accepted' END AS status
   FROM b),
-m AS (SELECT coalesce(max(id), 0) AS m FROM incidents)
+m AS (SELECT coalesce(max(id), 0) AS m FROM (SELECT id FROM incidents UNION ALL SELECT id FROM case_post_receipts))
 SELECT request_id, status,
        CASE WHEN status = 'accepted' THEN (SELECT m FROM m) +
             row_number() OVER (PARTITION BY status = 'accepted' ORDER BY request_id) END::BIGINT AS id,
@@ -238,7 +251,12 @@ SELECT request_id, status,
 FROM s
 """
 
-POST_CASES_LENIENT_SQL = POST_CASES_SQL.replace(
+# The same posts, numbered after the highest id still stored.
+POST_AFTER_STORED_SQL = POST_CASES_SQL.replace(
+    "(SELECT id FROM incidents UNION ALL SELECT id FROM case_post_receipts)", "incidents"
+)
+
+POST_CASES_LENIENT_SQL = POST_AFTER_STORED_SQL.replace(
     "         WHEN length(title) > 255 OR length(description) > 255 THEN 'too_long'\n", ""
 ).replace("         WHEN NOT EXISTS (SELECT 1 FROM ongs o WHERE o.id = b.caller_id) THEN 'unknown_owner'\n", "")
 
@@ -272,7 +290,7 @@ APPLY_REQUEST_LOG_SQL = (
     "SELECT id, title, description, value, ong_id FROM ("
     + CASES_AFTER_DELETES_SQL
     + ")\nUNION ALL\nSELECT id, title, description, value, ong_id FROM ("
-    + POST_CASES_SQL
+    + POST_AFTER_STORED_SQL
     + ") WHERE status = 'accepted'\n"
 )
 

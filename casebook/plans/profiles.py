@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from casebook.operators import lookups
 from casebook.session import new_output_dir
-from casebook.sources.export import owner_documents, write_json_lines
+from casebook.sources.export import owner_document_lines
 from casebook.sources.requests import distinct_requests
 from casebook.sources.tables import Registry
 
@@ -26,13 +27,14 @@ def profile_read_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def export_profiles_json(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write each owner's case list as JSON documents and return
-    ``ong_id, case_count`` per distinct owner (orphan owners included)."""
+    """Write each owner's case list as one JSON array (``<out>/profiles``, read
+    in file order) and return ``ong_id, case_count`` per distinct owner
+    (orphan owners included)."""
     out = out_dir or new_output_dir(spark, "export-profiles")
     incidents = Registry(spark, tables_dir).incidents()
-    counts = lookups.owner_case_counts(incidents)
-    write_json_lines(owner_documents(incidents, counts), f"{out}/profiles.json")
-    return counts
+    counts = incidents.groupBy("ong_id").agg(F.count(F.lit(1)).alias("case_count"), F.min("id").alias("lowest"), F.max("id").alias("highest"))
+    owner_document_lines(incidents, counts).write.mode("overwrite").text(f"{out}/profiles")
+    return counts.select("ong_id", "case_count")
 
 
 PROFILES_FOR_READERS_SQL = """

@@ -73,9 +73,12 @@ PROFILE_READS = T.StructType(
     ]
 )
 
+ISSUED_IDS = T.StructType([T.StructField("request_id", T.LongType()), T.StructField("id", T.LongType())])
+
 TABLES = {
     "ongs": ONGS,
     "incidents": INCIDENTS,
+    "case_post_receipts": ISSUED_IDS,
     "ong_signups": ONG_SIGNUPS,
     "case_posts": CASE_POSTS,
     "case_deletes": CASE_DELETES,

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
@@ -22,6 +23,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Deduplicated request ids stay in the state of the streams for good.
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -54,8 +57,9 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
     return f"{work_dir(spark)}/casebook/{job}-{uuid.uuid4().hex[:12]}"
 
 
-# Folders written by ``materialize`` in this process and not yet released.
-_MADE: list[str] = []
+# Folders written by ``materialize`` inside the innermost ``scratch`` block of
+# the running thread.
+_made: ContextVar[list[str] | None] = ContextVar("made", default=None)
 
 
 def materialize(df, name: str = "stage"):
@@ -67,7 +71,8 @@ def materialize(df, name: str = "stage"):
     """
     spark = df.sparkSession
     path = new_output_dir(spark, name)
-    _MADE.append(path)
+    if (made := _made.get()) is not None:
+        made.append(path)
     df.write.parquet(path)
     return spark.read.parquet(path)
 
@@ -91,11 +96,11 @@ def scratch(spark: SparkSession):
     outputs are written, nothing reads the intermediates any more.  Only
     folders ``materialize`` created inside the block are removed.
     """
-    start = len(_MADE)
+    made: list[str] = []
+    token = _made.set(made)
     try:
         yield
     finally:
-        made = _MADE[start:]
-        del _MADE[start:]
+        _made.reset(token)
         for path in made:
             _delete(spark, path)

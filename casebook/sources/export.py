@@ -1,8 +1,8 @@
 """JSON exports: whole tables as JSON Lines, feed pages and owner case lists
 as JSON documents.
 
-Documents are built per page (at most five rows) or per bounded part of an
-owner's list, so no single row ever holds an unbounded group.
+Page documents hold at most five rows, and owner lists are written one case
+per line, so no single row ever holds an unbounded group.
 """
 
 from __future__ import annotations
@@ -13,10 +13,6 @@ from pyspark.sql import functions as F
 from casebook.operators.feed import FEED_COLUMNS, INCIDENT_COLUMNS
 from casebook.operators.skew import split_hot_join
 
-# Owner lists longer than this are exported in parts of at most this many
-# cases, each part covering a fixed range of case ids.
-MAX_DOCUMENT_ROWS = 10000
-
 
 def write_json_lines(df: DataFrame, path: str, mode: str = "overwrite") -> str:
     """Write rows as JSON objects, one per line, keeping NULL fields."""
@@ -41,20 +37,18 @@ def page_documents(page_rows: DataFrame, total_count) -> DataFrame:
     )
 
 
-def owner_documents(incidents: DataFrame, counts: DataFrame) -> DataFrame:
-    """Each owner's case list as ``ong_id, part, cases``.
+def owner_document_lines(incidents: DataFrame, counts: DataFrame) -> DataFrame:
+    """Each owner's case list as a bare JSON array, one case per line.
 
-    Owners with at most ``MAX_DOCUMENT_ROWS`` cases get a single part 0
-    holding the whole list in id order.  Longer lists are cut by id range
-    into parts of at most that many cases; the owner's list is the parts
-    concatenated in ``part`` order.  ``counts`` holds ``ong_id, case_count``.
+    An array opens on the line of the owner's lowest case id and closes on the
+    line of the highest, so a list of any length needs no row longer than one
+    case.  ``counts`` holds ``ong_id, lowest, highest``.  The lines are sorted
+    by owner and id over all partitions; written as text, a long array runs on
+    into the next part file.
     """
-    sized = split_hot_join(incidents.select(*INCIDENT_COLUMNS), counts, "ong_id", "inner")
-    part = F.when(F.col("case_count") > MAX_DOCUMENT_ROWS, F.floor(F.col("id") / MAX_DOCUMENT_ROWS)).otherwise(0)
-    row = F.struct(*[F.col(c) for c in INCIDENT_COLUMNS])
-    # Rows move once, by document; no partial lists are built and shipped.
-    staged = sized.withColumn("part", part.cast("bigint")).repartition("ong_id", "part")
-    grouped = staged.groupBy("ong_id", "part").agg(
-        F.sort_array(F.collect_list(F.struct(F.col("id").alias("_order"), row.alias("_row")))).alias("_rows")
-    )
-    return grouped.select("ong_id", "part", F.transform("_rows", lambda r: r["_row"]).alias("cases"))
+    listed = split_hot_join(incidents.select(*INCIDENT_COLUMNS), counts.select("ong_id", "lowest", "highest"), "ong_id", "inner")
+    case = F.to_json(F.struct(*INCIDENT_COLUMNS), {"ignoreNullFields": "false"})
+    opens = F.when(F.col("id") == F.col("lowest"), "[").otherwise("")
+    closes = F.when(F.col("id") == F.col("highest"), "]").otherwise(",")
+    lines = listed.select("ong_id", "id", F.concat(opens, case, closes).alias("value"))
+    return lines.repartitionByRange("ong_id", "id").sortWithinPartitions("ong_id", "id").select("value")

@@ -42,6 +42,28 @@ class Registry:
         return stream_files(self.spark, self.path(name), name, max_files_per_trigger)
 
 
+def table_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The Parquet table at ``path``, or no rows if nothing was written yet."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)
+
+
+def refuse_overwrite(spark: SparkSession, root: str, out: str) -> None:
+    """Raise if ``out`` is the registry folder ``root``, whose tables a job
+    reads while it writes new ones of the same names."""
+    context = spark.sparkContext
+
+    def resolved(folder: str) -> str:
+        path = context._jvm.org.apache.hadoop.fs.Path(folder)
+        files = path.getFileSystem(context._jsc.hadoopConfiguration())
+        return files.resolvePath(path).toString() if files.exists(path) else files.makeQualified(path).toString()
+
+    if resolved(root) == resolved(out):
+        raise ValueError(f"{out} is the registry being read; write its new tables to another folder")
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """True when ``path`` is a single Parquet file rather than a folder: a
     file lists only itself as input, a folder lists the files inside it."""

@@ -19,6 +19,8 @@ from casebook.schemas import (
     CASE_FIELDS,
     DELETED,
     FORBIDDEN,
+    INCIDENTS,
+    ISSUED_IDS,
     LOGIN_FIELDS,
     NOT_FOUND,
     ONG_FIELDS,
@@ -26,7 +28,7 @@ from casebook.schemas import (
 )
 from casebook.session import materialize, new_output_dir, scratch
 from casebook.sources.requests import parse_body
-from casebook.sources.tables import Registry, stream_files
+from casebook.sources.tables import Registry, stream_files, table_or_empty
 
 BATCH = "batch_id"
 DEFAULT_SALT = "casebook-stream"
@@ -264,15 +266,6 @@ def stream_post_cases(
     return read_table(spark, table, schema)
 
 
-def number_staged_posts(staged: DataFrame, incidents: DataFrame) -> DataFrame:
-    """New incidents rows from staged case posts: accepted posts numbered
-    after the highest stored id in ``request_id`` order, as a batch post
-    would number them."""
-    accepted = staged.where(F.col("status") == ACCEPTED)
-    numbered = dense_number(accepted, "request_id", "id", start=writes.max_case_id(incidents))
-    return numbered.select("id", "title", "description", "value", "ong_id")
-
-
 def publish_staged_posts(
     spark: SparkSession,
     tables_dir: str,
@@ -280,15 +273,26 @@ def publish_staged_posts(
     checkpoint: str | None = None,
     source: str | None = None,
 ) -> DataFrame:
-    """Stage the case-post log with the stream job, then number the accepted
-    posts in batch and append them to ``<out>/incidents.parquet``; returns
-    the appended rows."""
+    """Stage the case-post log with the stream job, then give accepted posts
+    ids in batch and append them to ``<out>/incidents.parquet``; returns all
+    rows published so far.
+
+    Issued ids are kept in ``<out>/issued_case_ids.parquet`` and written before
+    the cases, so every post is published once, with one id, however often the
+    job runs or breaks off.  Ids follow the highest ever used.
+    """
     out, _ = _paths(spark, out_dir, checkpoint, "publish-posts")
-    staged = stream_post_cases(spark, tables_dir, out, checkpoint, source)
-    incidents = Registry(spark, tables_dir).incidents()
-    path = f"{out}/incidents.parquet"
-    number_staged_posts(staged, incidents).write.mode("append").parquet(path)
-    return spark.read.parquet(path)
+    accepted = stream_post_cases(spark, tables_dir, out, checkpoint, source).where(F.col("status") == ACCEPTED)
+    reg, ids_path, path = Registry(spark, tables_dir), f"{out}/issued_case_ids.parquet", f"{out}/incidents.parquet"
+    with scratch(spark):
+        before = table_or_empty(spark, ids_path, ISSUED_IDS)
+        start = writes.max_case_id(reg.incidents(), reg.table("case_post_receipts").unionByName(before))
+        new = accepted.select("request_id").join(before, "request_id", "left_anti")
+        materialize(dense_number(new, "request_id", "id", start=start), "new-ids").write.mode("append").parquet(ids_path)
+        rows = accepted.join(spark.read.parquet(ids_path), "request_id").select(*INCIDENTS.fieldNames())
+        stored = table_or_empty(spark, path, INCIDENTS).select("id")
+        materialize(rows.join(stored, "id", "left_anti").select(*INCIDENTS.fieldNames()), "new-cases").write.mode("append").parquet(path)
+    return rows
 
 
 # ---------------------------------------------------------------- sign-ups

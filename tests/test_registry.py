@@ -1,4 +1,6 @@
+import glob
 import json
+from decimal import Decimal
 
 import pytest
 
@@ -30,19 +32,17 @@ def test_list_ongs_round_trip(spark, sf001, duck001, scratch):
     assert list(first) == ["id", "name", "email", "whatsapp", "city", "uf"]
 
 
-def test_export_profiles(spark, sf001, duck001, scratch, monkeypatch):
-    from casebook.sources import export
-
-    # Small parts so the long lists of the busiest owners are split.
-    monkeypatch.setattr(export, "MAX_DOCUMENT_ROWS", 50)
+def test_export_profiles(spark, sf001, duck001, scratch):
     counts = profiles.export_profiles_json(spark, sf001, scratch)
     assert_matches_sql(counts, duck001, profiles.OWNER_CASE_COUNTS_SQL)
-    docs = spark.read.json(f"{scratch}/profiles.json").collect()
-    per_owner = {}
-    for d in sorted(docs, key=lambda d: (d.ong_id, d.part)):
-        ids = [c.id for c in d.cases]
-        assert ids == sorted(ids) and len(ids) <= 50
-        per_owner.setdefault(d.ong_id, []).extend(ids)
-    want = {r.ong_id: r.case_count for r in counts.collect()}
-    assert {k: len(v) for k, v in per_owner.items()} == want
-    assert all(v == sorted(v) for v in per_owner.values())
+    text = "".join(open(p, encoding="utf-8").read() for p in sorted(glob.glob(f"{scratch}/profiles/part-*")))
+    found, at, decoder = {}, 0, json.JSONDecoder(parse_float=Decimal)
+    while at < len(text):
+        cases, at = decoder.raw_decode(text, at)
+        at += 1  # the line break after the array
+        assert cases[0]["ong_id"] not in found
+        found[cases[0]["ong_id"]] = [tuple(c.values()) for c in cases]
+    stored = {}
+    for row in duck001.execute("SELECT id, title, description, value, ong_id FROM incidents ORDER BY id").fetchall():
+        stored.setdefault(row[4], []).append(row)
+    assert found == stored

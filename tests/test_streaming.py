@@ -97,6 +97,10 @@ def test_publish_staged_posts_equals_batch_posting(spark, sf0001, scratch):
     posted = ingest.post_cases(spark, sf0001, f"{scratch}/posted")
     accepted = posted.where(F.col("status") == "accepted").select("id", "title", "description", "value", "ong_id")
     assert rows_of(published) == rows_of(accepted)
+    # A second run has nothing new to publish.
+    again = jobs.publish_staged_posts(spark, sf0001, f"{scratch}/pub")
+    assert rows_of(again) == rows_of(published)
+    assert spark.read.parquet(f"{scratch}/pub/incidents.parquet").count() == published.count()
 
 
 @pytest.mark.parametrize(

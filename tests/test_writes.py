@@ -169,3 +169,36 @@ def test_landed_logs_match_sql(spark, sf001, duck001, scratch):
     assert_matches_sql(signups, duck001, ingest.LANDED_SIGNUPS_SQL)
     raw = spark.read.parquet(f"{sf001}/case_posts.parquet")
     assert posts.count() == raw.select("request_id").distinct().count()
+
+
+def copied_registry(spark, source, target):
+    for name in ("ongs", "incidents", "ong_signups", "case_posts", "case_deletes", "case_post_receipts"):
+        spark.read.parquet(f"{source}/{name}.parquet").write.parquet(f"{target}/{name}.parquet")
+    return target
+
+
+@pytest.mark.parametrize("job", [ingest.delete_cases, ingest.apply_request_log])
+def test_jobs_that_rewrite_cases_refuse_the_registry(spark, sf0001, scratch, job):
+    registry = copied_registry(spark, sf0001, f"{scratch}/registry")
+    before = rows_of(spark.read.parquet(f"{registry}/incidents.parquet"))
+    with pytest.raises(ValueError):
+        job(spark, registry, f"{registry}/")
+    assert rows_of(spark.read.parquet(f"{registry}/incidents.parquet")) == before
+
+
+def test_nightly_run_leaves_a_complete_registry(spark, sf0001, scratch):
+    ingest.apply_request_log(spark, sf0001, f"{scratch}/night")
+    old = spark.read.parquet(f"{sf0001}/ongs.parquet")
+    new = spark.read.parquet(f"{scratch}/night/ongs.parquet")
+    receipts = spark.read.parquet(f"{scratch}/night/ong_receipts.parquet")
+    assert old.join(new, "id", "left_anti").count() == 0
+    assert new.count() == old.count() + receipts.where("status = 'accepted'").count()
+
+
+def test_posting_into_the_registry_never_reuses_an_id(spark, sf0001, scratch):
+    registry = copied_registry(spark, sf0001, f"{scratch}/registry")
+    stored = spark.read.parquet(f"{registry}/incidents.parquet").count()
+    first = ingest.post_cases(spark, registry, registry).where("id is not null").count()
+    second = ingest.post_cases(spark, registry, registry).where("id is not null").count()
+    ids = spark.read.parquet(f"{registry}/incidents.parquet").select("id")
+    assert ids.count() == ids.distinct().count() == stored + first + second
