@@ -28,6 +28,7 @@ MAX_TERMS = 4096
 MIN_CHI2 = 15.0
 NEIGHBOURS = 15
 BLOCK = 64
+GROUP = 32  # blocks looked into at a time
 PRIOR_WEIGHT = 0.5
 
 
@@ -37,7 +38,7 @@ class BlockMaxIndex:
     def __init__(self, rows: np.ndarray, columns: np.ndarray, weights: np.ndarray, n_rows: int, n_terms: int):
         order = np.lexsort((rows, columns))
         self.rows, self.weights = rows[order], weights[order]
-        self.blocks = -(-n_rows // BLOCK)
+        self.n_rows, self.blocks = n_rows, -(-n_rows // BLOCK)
         place = columns[order] * self.blocks + self.rows // BLOCK
         self.at = np.searchsorted(place, np.arange(n_terms * self.blocks + 1))
         self.highest = np.zeros(n_terms * self.blocks, np.float64)
@@ -45,24 +46,28 @@ class BlockMaxIndex:
         self.highest = self.highest.reshape(n_terms, self.blocks)
 
     def nearest(self, columns: np.ndarray, weights: np.ndarray, k: int, skip: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` rows of highest cosine (above 0), and their cosines."""
+        """The ``k`` rows of highest cosine (above 0), nearest first, and their
+        cosines; of equally near ones any."""
         bounds = weights @ self.highest[columns]
         found, scores = np.zeros(0, np.int64), np.zeros(0)
         order = np.argsort(-bounds, kind="stable")
-        for i in range(0, self.blocks, 8):
-            group = order[i : i + 8]
-            enough = scores[k - 1] if len(scores) >= k else 0.0
+        for i in range(0, self.blocks, GROUP):
+            group = order[i : i + GROUP]
+            enough = scores[-1] if len(scores) == k else 0.0
             group = group[bounds[group] > enough]
             if not len(group):
                 break
             cells = (columns[:, None] * self.blocks + group).ravel()
             length = self.at[cells + 1] - self.at[cells]
             hits = ranges(self.at[cells], length)
-            rows, inverse = np.unique(self.rows[hits], return_inverse=True)
-            cosine = np.bincount(inverse, self.weights[hits] * np.repeat(np.repeat(weights, len(group)), length), len(rows))
-            keep = rows != skip
-            found, scores = np.concatenate([found, rows[keep]]), np.concatenate([scores, cosine[keep]])
-            best = np.lexsort((found, -scores))[:k]
+            cosine = np.bincount(self.rows[hits], self.weights[hits] * np.repeat(np.repeat(weights, len(group)), length), self.n_rows)
+            if skip >= 0:
+                cosine[skip] = 0
+            rows = np.flatnonzero(cosine > enough)
+            if len(rows) > k:
+                rows = rows[np.argpartition(-cosine[rows], k)[:k]]
+            found, scores = np.concatenate([found, rows]), np.concatenate([scores, cosine[rows]])
+            best = np.argsort(-scores, kind="stable")[:k]
             found, scores = found[best], scores[best]
         return found, scores
 
