@@ -11,10 +11,11 @@ from casebook.schemas import AMOUNT_LIMIT
 _SIGNED_INT = r"^[+-]?[0-9]+\z"
 # A case id in a URL path: an optional minus sign, then ASCII digits.
 _PATH_INT = r"^-?[0-9]+\z"
-# A decimal amount, optionally in scientific notation.
-_AMOUNT = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
-# A plain decimal (no exponent) with more than three decimals.
-_LONG_FRACTION = r"^([+-]?[0-9]+\.[0-9]{3})[0-9]+\z"
+# A decimal amount, optionally in scientific notation: sign, whole part,
+# fraction and exponent.
+_AMOUNT = r"^([+-]?)([0-9]+)(?:\.([0-9]+))?(?:[eE]([+-]?[0-9]+))?\z"
+# Stands for exponents beyond a BIGINT.
+_HUGE = 10**15
 
 
 def strip_ws(c: Column) -> Column:
@@ -55,15 +56,26 @@ def parse_amount(raw: Column) -> Column:
     exponent.  It is rounded half away from zero to two places; amounts whose
     rounded magnitude reaches one million do not fit and give NULL.
 
-    Rounding half up to two places depends only on the third decimal, so plain
-    decimals are cut to three places before the exact decimal cast; this keeps
-    the result exact however many digits follow.
+    Rounding half up to two places depends only on the third decimal, so the
+    point is set among the digits as text and what follows the third decimal
+    is cut; the result is exact however many digits or zeros the text has.
     """
     t = strip_ws(raw)
-    cut = F.when(t.rlike(_LONG_FRACTION), F.regexp_extract(t, _LONG_FRACTION, 1)).otherwise(t)
-    exact = cut.try_cast("decimal(38,18)")
-    rounded = F.round(exact, 2)
-    fits = F.abs(rounded) < F.lit(AMOUNT_LIMIT)
+    sign, whole, fraction, exponent = (F.regexp_extract(t, _AMOUNT, i) for i in range(1, 5))
+    power = (
+        F.when(exponent == "", F.lit(0))
+        .otherwise(F.coalesce(exponent.try_cast("bigint"), F.when(exponent.startswith("-"), -_HUGE).otherwise(_HUGE)))
+        .cast("bigint")
+    )
+    digits = F.regexp_replace(F.concat(whole, fraction), "^0+", "")
+    # Digits before the point; negative: zeros between the point and the digits.
+    point = F.char_length(digits) - F.char_length(fraction) + F.greatest(F.least(power, F.lit(_HUGE)), F.lit(-_HUGE))
+    before = F.greatest(F.least(point, F.lit(7)), F.lit(0)).cast("int")
+    zeros = F.greatest(F.least(-point, F.lit(3)), F.lit(0)).cast("int")
+    padded = F.concat(F.repeat(F.lit("0"), zeros), digits, F.lit("0" * 10))
+    cut = F.concat(sign, F.lit("0"), F.substring(padded, F.lit(1), before), F.lit("."), F.substring(padded, before + 1, F.lit(3)))
+    rounded = F.round(cut.try_cast("decimal(12,3)"), 2)
+    fits = (digits == "") | ((point <= 6) & (F.abs(rounded) < F.lit(AMOUNT_LIMIT)))
     return F.when(t.rlike(_AMOUNT) & fits, rounded.cast("decimal(8,2)")).otherwise(
         F.lit(None).cast("decimal(8,2)")
     )

@@ -109,7 +109,7 @@ def post_case_log(
     of their own, append accepted cases to ``<out>/incidents.parquet`` and
     their ids to ``<out>/case_post_receipts.parquet``, return the receipts."""
     with scratch(posts_log.sparkSession):
-        posts = materialize(land_log(posts_log, CASE_FIELDS), "posts-landed")
+        posts = land_log(posts_log, CASE_FIELDS)
         receipts = _save(writes.post(posts, incidents, ongs, strict, issued), out, f"case_posts_judged/run-{uuid.uuid4().hex[:12]}")
         write_table(receipts.where("id is not null").select("request_id", "id"), f"{out}/case_post_receipts.parquet", "append")
         write_table(writes.new_case_rows(receipts), f"{out}/incidents.parquet", "append")
@@ -197,7 +197,7 @@ def apply_request_log(
     with scratch(spark):
         write_table(ongs, f"{out}/ongs.parquet")
         register_signups(reg.table("ong_signups"), ongs, out, salt)
-        posts = materialize(land_log(reg.table("case_posts"), CASE_FIELDS), "posts-landed")
+        posts = land_log(reg.table("case_posts"), CASE_FIELDS)
         posted = _save(writes.post(posts, incidents, ongs, strict=True), out, "case_posts_judged")
         _, targets = judge_delete_log(reg.table("case_deletes"), incidents, out)
         survivors = writes.surviving_cases(incidents, targets)

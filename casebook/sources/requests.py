@@ -12,6 +12,9 @@ valid object (``{"a":1}}``) would go unnoticed.  The body is therefore parsed
 as the first element of a JSON array closed by a sentinel object: the array
 parses only if the body is exactly one JSON value, and the body is an object
 only if that first element is a struct without the sentinel's key.
+
+The reader also rewrites numbers (``1.50`` becomes ``1.5``), so number tokens
+are put in quotes before parsing and come back as the client wrote them.
 """
 
 from __future__ import annotations
@@ -22,6 +25,12 @@ from pyspark.sql import types as T
 
 _END = "__casebook_end__"
 
+# Everything up to a number outside strings, then that number.
+_NUMBER_TOKEN = (
+    r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*[,}\]])"
+)
+
 JSON_OPTIONS = {
     "mode": "PERMISSIVE",
     "allowSingleQuotes": "false",
@@ -51,12 +60,21 @@ def body_struct(body: Column, fields: list[str], string_only: bool = False) -> t
     """
     kind = T.VariantType() if string_only else T.StringType()
     element = T.StructType([T.StructField(f, kind) for f in fields] + [T.StructField(_END, T.IntegerType())])
-    wrapped = F.concat(F.lit("["), body, F.lit('\n,{"%s":1}]' % _END))
-    parsed = F.from_json(wrapped, T.ArrayType(element), JSON_OPTIONS)
+
+    def parse(text: Column) -> Column:
+        wrapped = F.concat(F.lit("["), text, F.lit('\n,{"%s":1}]' % _END))
+        return F.from_json(wrapped, T.ArrayType(element), JSON_OPTIONS)
+
+    parsed = parse(body if string_only else F.regexp_replace(body, _NUMBER_TOKEN, '$1"$2"'))
     first = parsed[0]
     well_formed = (
         (F.size(parsed) == 2) & first.isNotNull() & first[_END].isNull() & (parsed[1][_END] == 1)
     )
+    if not string_only:
+        # Numbers inside objects and arrays stay numbers: take those values
+        # from the body as it came, parsed again only where there are any.
+        values = [F.when(first[f].rlike(r"^[\[{]"), parse(body)[0][f]).otherwise(first[f]).alias(f) for f in fields]
+        return F.struct(*values), F.coalesce(~well_formed, F.lit(True))
     return first, F.coalesce(~well_formed, F.lit(True))
 
 

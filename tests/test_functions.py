@@ -1,6 +1,8 @@
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from casebook.functions import email_ok, format_brl, hex_id, parse_amount, parse_case_id, parse_page
@@ -32,6 +34,21 @@ def test_parse_amount_rounds_on_third_decimal_only(spark):
     # Many digits after a 4 must not round up twice.
     got = one_col(spark, ["1.00499999999999999999999", "2.675", "-2.675", "0.004", "-0.005"], parse_amount)
     assert got == [Decimal("1.00"), Decimal("2.68"), Decimal("-2.68"), Decimal("0.00"), Decimal("-0.01")]
+    got = one_col(spark, ["1.00499999999999999999e0", "100.4999999999999999999999e-2", "0.0000000000000000000000015e24"], parse_amount)
+    assert got == [Decimal("1.00"), Decimal("1.00"), Decimal("1.50")]
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.from_regex(r"[+-]?[0-9]{1,9}(\.[0-9]{1,9})?([eE][+-]?[0-9]{1,2})?", fullmatch=True), min_size=200, max_size=300))
+def test_parse_amount_equals_exact_rounding(spark, texts):
+    def exact(text):
+        # Digits enough for every generated text, so nothing is rounded twice.
+        with localcontext(prec=200):
+            value = Decimal(text).quantize(Decimal("0.01"), ROUND_HALF_UP)
+            return value if abs(value) < 1000000 else None
+
+    texts = [t for t in texts if t.isascii()]
+    assert one_col(spark, texts, parse_amount) == [exact(t) for t in texts]
 
 
 def test_format_brl(spark):

@@ -56,3 +56,24 @@ def test_hot_keys_are_bounded(spark):
     assert hot_keys(large, "key", share=0.2) == ["hot"]
     assert sorted(hot_keys(large, "key", share=0.1)) == ["hot", "nomatch"]
     assert len(hot_keys(large, "key", share=1 / 256)) <= 256
+
+
+def test_hot_and_null_keys_are_spread(spark):
+    large, small = skewed(spark)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        joined = split_hot_join(large, small, "key", "left", share=0.2).withColumn("part", F.spark_partition_id())
+        parts = {r.key: r.parts for r in joined.groupBy("key").agg(F.count_distinct("part").alias("parts")).collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert parts["hot"] > 1 and parts[None] > 1 and parts["k1"] == 1
+
+
+def test_large_side_is_scanned_once(spark, sf0001):
+    from casebook.plans.feed import join_cases_ongs
+
+    plan = join_cases_ongs(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [id#") == 2

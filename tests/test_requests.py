@@ -38,6 +38,23 @@ def test_fields_by_exact_key(spark):
     ]
 
 
+def test_numbers_keep_their_text(spark):
+    long = 'x, 1.50 \\" ' * 50000
+    bodies = ['{"title":1.50,"value":1e2}', '{"title": -0.10 ,"value":12345678901234567.89}', '{"title":"1.50, 2","value":[1.5,"2"]}',
+              '{"title":01}', '{"title":"%s","value":1.0}' % long, '{"title":"[1,2]","value":{"a":7}}', '{1:2}', '{"title":1.50,}']
+    got = land(spark, bodies, ["title", "value"])
+    assert got == [
+        (False, "1.50", "1e2"),
+        (False, "-0.10", "12345678901234567.89"),
+        (False, "1.50, 2", '[1.5,"2"]'),
+        (True, None, None),
+        (False, long.replace('\\"', '"'), "1.0"),
+        (False, "[1,2]", '{"a":7}'),
+        (True, None, None),
+        (True, None, None),
+    ]
+
+
 def test_string_only_fields(spark):
     bodies = ['{"login":"00001234"}', '{"login":1234}', '{"login":null}', '{"id":"x"}', '{"login":["a"]}', '{"login":" a "}']
     got = land(spark, bodies, ["login"], string_only=True)
