@@ -112,6 +112,7 @@ BAD_AMOUNT = "bad_amount"
 TOO_LONG = "too_long"
 BAD_EMAIL = "bad_email"
 UNKNOWN_OWNER = "unknown_owner"
+OWNER_REJECTED = "owner_rejected"
 DELETED = "deleted"
 FORBIDDEN = "forbidden"
 NOT_FOUND = "not_found"
