@@ -59,8 +59,10 @@ def dense_number(
     start=0,
     tiebreak: list[str] | None = None,
     buckets: int | None = None,
+    first: str | None = None,
 ) -> DataFrame:
-    """Number the rows of ``df`` 1, 2, 3, ... (plus ``start``) by ``key``.
+    """Number the rows of ``df`` 1, 2, 3, ... (plus ``start``) by ``key``, or
+    by ``first`` (a column of few values, a date say) and then ``key``.
 
     ``key`` is numeric; rows equal in ``key`` are ordered by ``tiebreak``
     columns, which should make the order total for the numbers to be
@@ -72,12 +74,13 @@ def dense_number(
     points = split_points(df, key, n, max(DEFAULT_ACCURACY, 20 * n))
     staged = with_bucket(df, key, points)
     order = [F.col(key)] + [F.col(c) for c in (tiebreak or [])]
-    local = staged.withColumn("_local", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order)))
-    sizes = staged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_bucket", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    cells = [first, "_bucket"] if first else ["_bucket"]
+    local = staged.withColumn("_local", F.row_number().over(Window.partitionBy(*cells).orderBy(*order)))
+    sizes = staged.groupBy(*cells).agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.orderBy(*cells).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*cells, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
     base = start if isinstance(start, Column) else F.lit(start)
-    numbered = local.join(F.broadcast(offsets), "_bucket").withColumn(
+    numbered = local.join(F.broadcast(offsets), cells).withColumn(
         out, (F.col("_offset") + F.col("_local") + base).cast("bigint")
     )
     return numbered.drop("_bucket", "_local", "_offset")

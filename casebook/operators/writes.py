@@ -106,9 +106,12 @@ def issue_ids(requests: DataFrame, taken: DataFrame, salt: str) -> DataFrame:
     raise RuntimeError("could not issue distinct NGO ids: candidate keys exhausted")
 
 
-def register(signups: DataFrame, ongs: DataFrame, salt: str, check_email: bool = False) -> DataFrame:
+def register(
+    signups: DataFrame, ongs: DataFrame, salt: str, check_email: bool = False, night: str | None = None
+) -> DataFrame:
     """Receipts for landed sign-ups: ``request_id, status, id`` and the five
-    values, with ``id`` and values set only for accepted sign-ups."""
+    values, with ``id`` and values set only for accepted sign-ups.  The column
+    ``night``, if named, is kept."""
     judged = materialize(judge_signups(signups, check_email), "signups-judged")
     accepted = judged.where(F.col("status") == ACCEPTED).select("request_id")
     ids = issue_ids(accepted, ongs.select("id"), salt)
@@ -119,6 +122,7 @@ def register(signups: DataFrame, ongs: DataFrame, salt: str, check_email: bool =
         "status",
         F.when(ok, F.col("id")).alias("id"),
         *[F.when(ok, F.col(c)).alias(c) for c in ONG_FIELDS],
+        *([night] if night else []),
     )
 
 
@@ -164,16 +168,23 @@ def max_case_id(incidents: DataFrame, issued: DataFrame | None = None) -> Column
 
 
 def post(
-    posts: DataFrame, incidents: DataFrame, ongs: DataFrame | None, strict: bool = True, issued: DataFrame | None = None
+    posts: DataFrame,
+    incidents: DataFrame,
+    ongs: DataFrame | None,
+    strict: bool = True,
+    issued: DataFrame | None = None,
+    night: str | None = None,
 ) -> DataFrame:
     """Receipts for landed case posts: ``request_id, status, id, ong_id,
     title, description, value``.  Accepted posts get ids in ``request_id``
     order after the highest stored id, or, given the table of ``issued`` ids,
-    after the highest ever used; other receipts carry NULLs."""
+    after the highest ever used; other receipts carry NULLs.  The column
+    ``night``, if named, is kept, and earlier nights are numbered first."""
+    nights = [night] if night else []
     judged = materialize(judge_posts(posts, ongs, strict), "posts-judged")
-    accepted = judged.where(F.col("status") == ACCEPTED).select("request_id")
-    numbered = dense_number(accepted, "request_id", "id", start=max_case_id(incidents, issued))
-    receipts = judged.join(numbered, "request_id", "left")
+    accepted = judged.where(F.col("status") == ACCEPTED).select("request_id", *nights)
+    numbered = dense_number(accepted, "request_id", "id", start=max_case_id(incidents, issued), first=night)
+    receipts = judged.join(numbered.select("request_id", "id"), "request_id", "left")
     ok = F.col("status") == ACCEPTED
     return receipts.select(
         "request_id",
@@ -183,6 +194,7 @@ def post(
         F.when(ok, F.col("title")).alias("title"),
         F.when(ok, F.col("description")).alias("description"),
         F.when(ok, F.col("amount")).cast("decimal(8,2)").alias("value"),
+        *nights,
     )
 
 
