@@ -12,7 +12,7 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from casebook.plans import feed, ingest, profiles, registry, sessions
+from casebook.plans import feed, ingest, nights, profiles, registry, sessions, upkeep
 from casebook.session import build_session
 from casebook.streaming import jobs as streams
 
@@ -45,6 +45,10 @@ JOBS = {
         ingest.cases_after_deletes,
         ingest.lookup_case_owners,
         ingest.apply_request_log,
+        nights.run_registry_nights,
+        upkeep.group_repeat_registrations,
+        upkeep.ong_activity,
+        upkeep.migrate_registry,
         streams.stream_post_cases,
         streams.stream_register_ongs,
         streams.stream_delete_cases,
@@ -52,6 +56,7 @@ JOBS = {
         streams.stream_answer_feed_reads,
         streams.stream_profile_read_summary,
         streams.publish_staged_posts,
+        streams.stream_publish_cases,
     ]
 }
 

@@ -42,10 +42,19 @@ class Registry:
         return stream_files(self.spark, self.path(name), name, max_files_per_trigger)
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """True when a write to the folder ``path`` ran to its end."""
+    return _exists(spark, f"{path}/_SUCCESS")
+
+
 def table_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     """The Parquet table at ``path``, or no rows if nothing was written yet."""
-    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    if hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath):
+    if _exists(spark, path):
         return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)
 

@@ -28,7 +28,7 @@ from casebook.schemas import (
 )
 from casebook.session import materialize, new_output_dir, scratch
 from casebook.sources.requests import parse_body
-from casebook.sources.tables import Registry, stream_files, table_or_empty
+from casebook.sources.tables import Registry, is_complete, stream_files, table_or_empty
 
 BATCH = "batch_id"
 DEFAULT_SALT = "casebook-stream"
@@ -295,6 +295,67 @@ def publish_staged_posts(
     return rows
 
 
+PUBLISHED = "request_id long, status string, id long, ong_id string, title string, description string, value decimal(8,2)"
+
+
+def start_publishing_cases(
+    spark: SparkSession,
+    tables_dir: str,
+    out: str,
+    checkpoint: str | None = None,
+    source: str | None = None,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = False,
+):
+    """Publish case posts as they arrive, until the returned query is stopped
+    (with ``available_now``: until all present posts are done).
+
+    Each micro-batch judges its posts and numbers the accepted ones after the
+    highest id ever used, then writes receipts to ``<out>/published_receipts``
+    and, from these, cases to ``<out>/incidents``.  Receipts once complete are
+    never written again: a micro-batch repeated after a stop takes its ids from
+    them.  The highest id after each micro-batch is kept in ``<out>/last_case_id``.
+    """
+    reg = Registry(spark, tables_dir)
+    ongs = reg.ongs()
+    # Ids in use when the stream starts: one number, found once.
+    used = reg.incidents().select("id").unionByName(reg.table("case_post_receipts").select("id"))
+    highest = used.agg(F.coalesce(F.max("id"), F.lit(0)).alias("id")).first()["id"]
+    receipts_table, marks_table = f"{out}/published_receipts", f"{out}/last_case_id"
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        path = batch_path(receipts_table, batch_id)
+        if is_complete(spark, path):
+            # The ids of its requests must still reach the stream's state.
+            batch.select("request_id").write.format("noop").mode("overwrite").save()
+        else:
+            before = earlier_batches(spark, marks_table, batch_id, _schema("id long"))
+            last = before.unionByName(spark.createDataFrame([(highest,)], "id long"))
+            _write(writes.post(parse_body(batch, CASE_FIELDS), last, ongs), receipts_table, batch_id)
+        receipts = spark.read.schema(PUBLISHED).parquet(path)
+        _write(receipts.agg(F.max("id").alias("id")), marks_table, batch_id)
+        _write(writes.new_case_rows(receipts), f"{out}/incidents", batch_id)
+
+    posts = _source(spark, tables_dir, "case_posts", source, max_files_per_trigger)
+    return run_stream(posts, process, checkpoint or f"{out}/_checkpoint", available_now)
+
+
+def stream_publish_cases(
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    checkpoint: str | None = None,
+    source: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Publish the case posts present in the log, each once and with an id never
+    used before; returns one receipt per request.  ``start_publishing_cases``
+    does the same and keeps running."""
+    out, ckpt = _paths(spark, out_dir, checkpoint, "stream-publish")
+    start_publishing_cases(spark, tables_dir, out, ckpt, source, max_files_per_trigger, available_now=True)
+    return read_table(spark, f"{out}/published_receipts", _schema(PUBLISHED))
+
+
 # ---------------------------------------------------------------- sign-ups
 
 

@@ -136,3 +136,48 @@ def test_stream_over_an_empty_source_folder(spark, sf0001, scratch):
     os.makedirs(source)
     assert jobs.stream_answer_logons(spark, sf0001, f"{scratch}/a", source=source).count() == 0
     assert jobs.stream_delete_cases(spark, sf0001, f"{scratch}/b", source=source).count() == 0
+
+
+def check_published(spark, tables, published, out):
+    """Statuses as in the batch job; ids gapless after the highest ever used;
+    every accepted case stored once."""
+    want = ingest.post_cases(spark, tables)
+    plain = ["request_id", "status", "ong_id", "title", "description", "value"]
+    assert rows_of(published.select(*plain)) == rows_of(want.select(*plain))
+    ids = sorted(r.id for r in published.where("id is not null").collect())
+    assert ids == sorted(r.id for r in want.where("id is not null").collect())
+    stored = spark.read.parquet(f"{out}/incidents").select("id", "ong_id", "title")
+    assert rows_of(stored) == rows_of(published.where("id is not null").select("id", "ong_id", "title"))
+
+
+def test_published_ids_survive_restarts(spark, sf001, scratch):
+    parts = split_log(spark, sf001, "case_posts", f"{scratch}/parts")
+    source, out = f"{scratch}/source", f"{scratch}/out"
+    os.makedirs(source)
+    feed_files(parts[:2], source)
+    first = {r.request_id: r.id for r in jobs.stream_publish_cases(spark, sf001, out, source=source, max_files_per_trigger=1).collect()}
+    # The last micro-batch was written but not committed: it runs again.
+    commits = f"{out}/_checkpoint/commits"
+    last = max(int(f) for f in os.listdir(commits) if f.isdigit())
+    for name in [str(last), f".{last}.crc"]:
+        if os.path.exists(f"{commits}/{name}"):
+            os.rename(f"{commits}/{name}", f"{scratch}/{name}")
+    feed_files(parts[2:], source)
+    final = jobs.stream_publish_cases(spark, sf001, out, source=source, max_files_per_trigger=1)
+    assert first.items() <= {r.request_id: r.id for r in final.collect()}.items()
+    check_published(spark, sf001, final, out)
+
+
+def test_publishing_goes_on_until_stopped(spark, sf0001, scratch):
+    parts = split_log(spark, sf0001, "case_posts", f"{scratch}/parts", parts=2)
+    source, out = f"{scratch}/source", f"{scratch}/out"
+    os.makedirs(source)
+    query = jobs.start_publishing_cases(spark, sf0001, out, source=source)
+    try:
+        for part in parts:
+            feed_files([part], source)
+            query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    check_published(spark, sf0001, jobs.read_table(spark, f"{out}/published_receipts", jobs._schema(jobs.PUBLISHED)), out)
