@@ -189,20 +189,26 @@ def stream_answer_feed_reads(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Answer feed reads as they arrive with the rows of the requested page.
-    The numbered, detailed feed is built once at stream start."""
+    The feed is numbered once at stream start, ids only; each micro-batch
+    fetches the details of the pages it asks for."""
     out, ckpt = _paths(spark, out_dir, checkpoint, "stream-feed")
     reg = Registry(spark, tables_dir)
     incidents, ongs = reg.incidents(), reg.ongs()
     with scratch(spark):
         hot = feed_ops.hot_owners(incidents)
-        pages = feed_ops.feed_pages(incidents, ongs, PAGE_SIZE, hot).select("id", "page", "position")
-        page_rows = materialize(feed_ops.with_details(pages, incidents, ongs, hot), "stream-feed-rows")
+        numbered = feed_ops.feed_pages(incidents, ongs, PAGE_SIZE, hot).select("id", "page", "position")
+        # Sorted by page, so that a micro-batch can skip files by their statistics.
+        pages = materialize(numbered.repartitionByRange("page").sortWithinPartitions("page"), "stream-feed-pages")
         total = incidents.count()
         table = f"{out}/feed_answers"
 
         def process(batch: DataFrame, batch_id: int) -> None:
             reqs = batch.select("request_id", parse_page(F.col("page")).alias("page")).where(F.col("page").isNotNull())
             reqs = reqs.persist()
+            asked = reqs.agg(F.min("page").alias("low"), F.max("page").alias("high")).first()
+            near = pages.where(F.col("page").between(asked["low"], asked["high"]))
+            on_pages = near.join(reqs.select("page").distinct(), "page", "left_semi").select("id", "page", "position")
+            page_rows = feed_ops.with_details(on_pages, incidents, ongs, hot)
             answered = split_hot_join(reqs, page_rows, "page", "inner")
             _write(
                 answered.select(
