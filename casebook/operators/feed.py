@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casebook.operators.numbering import dense_number
-from casebook.operators.rows import paginate
+from casebook.operators.rows import key_at, paginate
 from casebook.operators.skew import hot_keys, split_hot_join
 from casebook.schemas import PAGE_SIZE
 from casebook.session import materialize, scratch
@@ -21,12 +21,6 @@ INCIDENT_COLUMNS = ["id", "title", "description", "value", "ong_id"]
 CONTACT_COLUMNS = ["name", "whatsapp", "email", "city", "uf"]
 FEED_COLUMNS = INCIDENT_COLUMNS + CONTACT_COLUMNS
 
-# Pages up to this depth are found from the smallest incident ids; deeper
-# pages are cut from the dense numbering, whose cost does not grow with depth.
-TOP_K_DEPTH = 10000
-# Most incident rows ever broadcast while looking for the first feed ids.
-MAX_CANDIDATES = 1_000_000
-
 
 def owner_contacts(ongs: DataFrame) -> DataFrame:
     """NGO contact columns keyed by ``ong_id``."""
@@ -96,37 +90,21 @@ def with_details(rows: DataFrame, incidents: DataFrame, ongs: DataFrame, hot: li
     return contacts.join(incidents.select("id", "title", "description", "value"), "id")
 
 
-def first_feed_ids(incidents: DataFrame, ongs: DataFrame, wanted: int) -> list[int]:
-    """The ``wanted`` smallest ids of incidents that have an NGO.
+def page_ids(incidents: DataFrame, ongs: DataFrame, page: int, size: int) -> list[int]:
+    """The at most ``size`` incident ids on one page of the feed.
 
-    Takes the smallest ``n`` incident ids (a bounded top-n per partition),
-    keeps those whose owner exists by scanning ``ongs`` against a broadcast
-    of just those ``n`` rows, and widens ``n`` fourfold while orphans leave fewer than
-    ``wanted``.  Any feed id outside the smallest ``n`` incidents is larger
-    than all of them, so the answer is exact; neither table is shuffled.
-    When orphans are so many that ``n`` would pass ``MAX_CANDIDATES``, the
-    feed ids are found with the shuffled semi-join instead.
+    Only the incidents up to the id that covers the page are joined to their
+    NGOs.  While orphans among them leave too few, four times as many are.
     """
-    n = max(wanted * 2, 64)
-    total = None
+    wanted = page * size
     while True:
-        if n > MAX_CANDIDATES:
-            top = feed_ids(incidents, ongs).orderBy("id").limit(wanted)
-            return [r.id for r in top.collect()]
-        candidates = incidents.select("id", "ong_id").orderBy("id").limit(n)
-        owned = candidates.join(
-            F.broadcast(ongs.select(F.col("id").alias("ong_id")).join(F.broadcast(candidates), "ong_id", "left_semi")),
-            "ong_id",
-            "left_semi",
-        )
-        ids = [r.id for r in owned.orderBy("id").limit(wanted).collect()]
-        if len(ids) >= wanted:
-            return ids
-        if total is None:
-            total = incidents.count()
-        if n >= total:
-            return ids
-        n *= 4
+        with scratch(incidents.sparkSession):
+            last = key_at(incidents.select("id"), "id", wanted)
+            covering = incidents if last is None else incidents.where(F.col("id") <= last[0])
+            ids = materialize(feed_ids(covering, ongs), "feed-ids")
+            if last is None or ids.count() >= page * size:
+                return [r.id for r in paginate(ids, "id", page, size).collect()]
+        wanted *= 4
 
 
 def feed_page(incidents: DataFrame, ongs: DataFrame, page: int = 1, size: int = PAGE_SIZE) -> DataFrame:
@@ -134,20 +112,10 @@ def feed_page(incidents: DataFrame, ongs: DataFrame, page: int = 1, size: int =
     by incident id, with ``total_count``.  Pages below 1 mean page 1; a page
     past the end is empty.
 
-    Shallow pages are found from the smallest incident ids; deep pages from
-    the dense numbering, whose cost does not grow with the page number.  The
-    at most ``size`` ids of the page then reach the scans as pushed-down
-    ``IN`` filters, so only the row groups holding them are read.
+    The at most ``size`` ids of the page reach the scans as pushed-down ``IN``
+    filters, so only the row groups holding them are read.
     """
-    page = max(1, int(page))
-    skip = (page - 1) * size
-    if skip + size <= TOP_K_DEPTH:
-        ids = first_feed_ids(incidents, ongs, skip + size)[skip:]
-    else:
-        # Numbering reads the feed ids three times: write them once, and
-        # drop them as soon as the page's few ids are known.
-        with scratch(incidents.sparkSession):
-            ids = [r.id for r in paginate(materialize(feed_ids(incidents, ongs), "feed-ids"), "id", page, size).collect()]
+    ids = page_ids(incidents, ongs, max(1, int(page)), size)
     rows = incidents.select(*INCIDENT_COLUMNS).where(F.col("id").isin(ids))
     owners = [r.ong_id for r in rows.select("ong_id").distinct().collect()]
     contacts = owner_contacts(ongs).where(F.col("ong_id").isin(owners))

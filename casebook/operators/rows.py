@@ -5,11 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casebook.operators.numbering import dense_number
-
-# Pages up to this depth are cut with a bounded top-k; deeper pages are cut
-# from the dense numbering, whose cost does not grow with the page number.
-TOP_K_DEPTH = 10000
+# Key ranges counted at once while looking for a row by its place.
+RANGES = 1024
 
 
 def project_columns(df: DataFrame, *columns) -> DataFrame:
@@ -18,16 +15,40 @@ def project_columns(df: DataFrame, *columns) -> DataFrame:
     return df.select(*columns)
 
 
+def key_at(df: DataFrame, key: str, place: int) -> tuple[int, int] | None:
+    """The whole-number ``key`` of the row at ``place`` (from 1) in key order,
+    and that row's place among rows of the same key; None past the end.
+
+    Rows are counted per range of keys, then within the range that holds the
+    place, until the range is one key.  Nothing is sorted, and each pass reads
+    only the range the one before it left.  NULL keys have no place.
+    """
+    low, high = df.agg(F.min(key), F.max(key)).first()
+    while low is not None:
+        width = (high - low) // RANGES + 1
+        within = df.where(F.col(key).between(low, high))
+        sizes = within.groupBy(F.expr(f"(`{key}` - {low}L) div {width}L").alias("part")).agg(F.count(F.lit(1)).alias("size"))
+        for part, size in sorted(sizes.collect()):
+            if place <= size:
+                break
+            place -= size
+        else:
+            return None
+        low, high = low + part * width, min(high, low + (part + 1) * width - 1)
+        if low == high:
+            return low, place
+    return None
+
+
 def paginate(df: DataFrame, order_by: str, page: int = 1, size: int = 5) -> DataFrame:
-    """Rows ``(page-1)*size+1 .. page*size`` of ``df`` ordered by the unique
-    numeric column ``order_by``.  Pages below 1 mean page 1; past the end is
-    empty.  The offset is applied before the limit."""
-    page = max(1, int(page))
-    skip = (page - 1) * size
-    if skip + size <= TOP_K_DEPTH:
-        return df.orderBy(order_by).offset(skip).limit(size)
-    numbered = dense_number(df, order_by, "_n")
-    return numbered.where(F.col("_n").between(skip + 1, skip + size)).drop("_n").orderBy(order_by)
+    """Rows ``(page-1)*size+1 .. page*size`` of ``df`` ordered by the
+    whole-number column ``order_by``.  Pages below 1 mean page 1; past the end
+    is empty.  Deep pages cost no more than the first."""
+    found = key_at(df, order_by, (max(1, int(page)) - 1) * size + 1)
+    if found is None:
+        return df.limit(0)
+    first, place = found
+    return df.where(F.col(order_by) >= first).orderBy(order_by).offset(place - 1).limit(size)
 
 
 def first_match(df: DataFrame, predicate: Column) -> DataFrame:

@@ -42,15 +42,15 @@ def test_feed_page_edges(spark, page, ids):
     assert [c for c in ops.feed_page(incidents, ongs, page).columns] == ops.FEED_COLUMNS + ["total_count"]
 
 
-def test_deep_page_uses_numbering(spark, monkeypatch):
-    from casebook.operators import rows
+def test_deep_and_last_pages_match_the_numbering(spark, sf001):
+    from casebook.sources.tables import Registry
 
-    incidents, ongs = edge_tables(spark)
-    monkeypatch.setattr(ops, "TOP_K_DEPTH", 0)
-    assert [r.id for r in ops.feed_page(incidents, ongs, 2).collect()] == [8, 9]
-    monkeypatch.setattr(rows, "TOP_K_DEPTH", 0)
-    assert [r.id for r in ops.feed_page(incidents, ongs, 1).collect()] == [1, 2, 5, 6, 7]
-    assert [r.id for r in ops.feed_page(incidents, ongs, 3).collect()] == []
+    reg = Registry(spark, sf001)
+    pages = feed.assign_feed_pages(spark, sf001).orderBy("id").collect()
+    last = pages[-1].page
+    for page in (last // 2, last, last + 1):
+        found = ops.feed_page(reg.incidents(), reg.ongs(), page).collect()
+        assert [r.id for r in found] == [r.id for r in pages if r.page == page]
 
 
 def test_pages_partition_the_join(spark, sf001):
@@ -105,10 +105,11 @@ def test_export_feed_pages(spark, sf001, duck001, scratch):
     assert written.count() == len(docs)
 
 
-def test_first_ids_fall_back_when_orphans_dominate(spark, monkeypatch):
-    incidents, ongs = edge_tables(spark)
-    # With a tiny candidate cap the shuffled path must give the same page.
-    monkeypatch.setattr(ops, "MAX_CANDIDATES", 1)
-    assert ops.first_feed_ids(incidents, ongs, 7) == [1, 2, 5, 6, 7, 8, 9]
-    monkeypatch.setattr(ops, "MAX_CANDIDATES", 1_000_000)
-    assert ops.first_feed_ids(incidents, ongs, 7) == [1, 2, 5, 6, 7, 8, 9]
+def test_pages_when_most_cases_are_orphans(spark):
+    _, ongs = edge_tables(spark)
+    # Made up for the test: every 40th case has an NGO.
+    owner = F.when(F.col("id") % 40 == 0, "00001234").otherwise("gone")
+    cases = spark.range(1, 1001).select("id", F.lit("t").alias("title"), F.lit("d").alias("description"), F.lit(1).cast("decimal(8,2)").alias("value"), owner.alias("ong_id"))
+    assert [r.id for r in ops.feed_page(cases, ongs, 1).collect()] == [40, 80, 120, 160, 200]
+    assert [r.id for r in ops.feed_page(cases, ongs, 5).collect()] == [840, 880, 920, 960, 1000]
+    assert ops.feed_page(cases, ongs, 6).collect() == []

@@ -6,13 +6,19 @@ from casebook.operators.constraints import check_primary_key
 
 
 @pytest.mark.parametrize("page,want", [(1, [0, 2, 4]), (0, [0, 2, 4]), (3, [12, 14, 16]), (34, [198]), (35, [])])
-@pytest.mark.parametrize("depth", [10000, 0])
-def test_paginate(spark, monkeypatch, page, want, depth):
-    monkeypatch.setattr(rows, "TOP_K_DEPTH", depth)
+def test_paginate(spark, page, want):
     df = spark.range(0, 200, 2).repartition(4)
     assert [r.id for r in rows.paginate(df, "id", page, 3).collect()] == want
 
 
+def test_paginate_sparse_repeated_and_missing_keys(spark):
+    keys = [-7, 3, 3, 3, 5000, 10**15, 10**15 + 1]
+    df = spark.createDataFrame([(k,) for k in [None, *keys, None]], "id long").repartition(3)
+    for page in range(1, 5):
+        assert [r.id for r in rows.paginate(df, "id", page, 2).collect()] == keys[page * 2 - 2 : page * 2]
+    assert rows.paginate(df, "id", 5, 2).collect() == rows.paginate(df.limit(0), "id", 1, 2).collect() == []
+
+
 def test_first_match_and_exclude(spark):
     df = spark.createDataFrame([(1, "a"), (2, "b"), (3, "b")], "id long, k string")
     assert rows.first_match(df, F.col("k") == "b").count() == 1
