@@ -1,10 +1,14 @@
 """Find training documents that contain benchmark items, edited or not.
 
-An item's rare word n-grams are its seeds: grams that are common in the corpus
-compared with the item's other grams are left out.  Where a document holds
-a seed, the passage around it is aligned with the item by Smith-Waterman over
-words, which tolerates changed, missing and added words.  The score is the share
-of the item that the alignment matches, less its errors.
+All word n-grams of an item are its seeds, however often the corpus has them:
+a passage that was copied a thousand times is as much a leak as a single one.
+Where a document holds a seed, the passage around it is aligned with the item by
+Smith-Waterman over words, which tolerates changed, missing and added words.  The
+score is the share of the item that the alignment matches, less its errors.
+
+Seeds that are common phrases ask for many passages.  Before the alignment, a
+bound that needs only one pass over a passage tells which of them have too few
+of the item's words to reach the wanted score.
 
 Items are sent to the documents in blocks of bounded size, so documents are
 never shuffled and a large benchmark only means more passes.
@@ -17,18 +21,17 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from casebook.llm.labelled import LOWER, TERM_CLASSES
-from casebook.llm.text_arrays import BYTE_VALUES, SpanHasher, text_slices, token_spans
+from casebook.llm.text_arrays import BYTE_VALUES, SpanHasher, mix, ranges, text_slices, token_spans
 
 SEED_WORDS = 4
-# A gram is rare if at most so many times as frequent as the item's median.
-RARE = 2
 MIN_SCORE = 0.5
 MISMATCH, GAP = -0.5, -0.5
 # Benchmark text sent to the workers at once.
 BLOCK_CHARS = 4_000_000
+# Seeds, and words of passages, looked at together.
+SEEDS, CELLS = 1 << 20, 1 << 19
 _LETTERS = np.where(TERM_CLASSES == 1, 1, 0).astype(np.uint8)
 
 
@@ -60,20 +63,25 @@ class Items:
         self.gram = np.concatenate([*grams, np.zeros(0, np.uint64)])
         self.item = np.repeat(np.arange(len(grams)), [len(g) for g in grams])
         self.place = np.concatenate([*(np.arange(len(g)) for g in grams), np.zeros(0, np.int64)])
-        self._sort()
-
-    def _sort(self) -> None:
         order = np.argsort(self.gram, kind="stable")
         self.gram, self.item, self.place = self.gram[order], self.item[order], self.place[order]
         self.keys, self.first, self.count = np.unique(self.gram, return_index=True, return_counts=True)
-
-    def keep_rare(self, frequency: dict[int, int]) -> None:
-        """Drop grams that are common for their item."""
-        n = np.array([frequency.get(int(g), 0) for g in self.gram.view(np.int64)], float)
-        median = np.array([np.median(n[self.item == i]) for i in range(len(self.ids))])
-        rare = n <= RARE * np.maximum(median[self.item], 1) if len(n) else np.zeros(0, bool)
-        self.gram, self.item, self.place = self.gram[rare], self.item[rare], self.place[rare]
-        self._sort()
+        self.length = np.array([len(w) for w in self.words], np.int64)
+        # Marks of all (item, word) pairs, in a table with room for eight times as many.
+        self.marks = np.zeros(1 << int(8 * self.length.sum()).bit_length(), bool)
+        self.marks[self._mark(np.repeat(np.arange(len(self.words)), self.length), np.concatenate([*self.words, np.zeros(0, np.uint64)]))] = True
+
+    def _mark(self, item: np.ndarray, words: np.ndarray) -> np.ndarray:
+        return ((words ^ mix(item.astype(np.uint64) + np.uint64(1))) & np.uint64(len(self.marks) - 1)).astype(np.int64)
+
+    def bound(self, item: np.ndarray, passages: np.ndarray) -> np.ndarray:
+        """A score that the alignment of each passage with its item cannot
+        exceed: every word of the item matches, wherever it stands.  Pairs
+        with equal marks can only raise it."""
+        known = self.marks[self._mark(item[:, None], passages)]
+        total = np.cumsum(np.where(known, np.float32(1), np.float32(max(MISMATCH, GAP))), axis=1)
+        lowest = np.minimum(np.minimum.accumulate(total, axis=1), 0)  # where the best stretch may begin
+        return (total - lowest).max(axis=1) / self.length[item]
 
     def hits(self, words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(place in ``words``, gram) of all grams that lie in one text."""
@@ -108,60 +116,68 @@ def align(item: np.ndarray, passages: np.ndarray) -> np.ndarray:
     return best / len(item)
 
 
-def _matches(items: Items, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(text, item, score) of all aligned passages in a slice of texts."""
+def _matches(items: Items, data: np.ndarray, offsets: np.ndarray, min_score: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(text, item, score) of all passages in a slice of texts that reach
+    ``min_score``."""
     words, first = _words(data, offsets)
-    at, gram = items.hits(words, first)
-    count = items.count[gram]
-    rows = np.repeat(items.first[gram] - (np.cumsum(count) - count), count) + np.arange(int(count.sum()))
-    at, item = np.repeat(at, count), items.item[rows]
-    text = np.searchsorted(first, at, "right") - 1
-    length = np.array([len(w) for w in items.words], np.int64)
-    # Where the item would begin; nearby seeds ask for the same passage.
-    begin = np.maximum(at - items.place[rows] - first[text], 0)
-    step = np.maximum(length[item] // 4, 1)
-    asked = np.unique(np.stack([item, text, begin // step * step]), axis=1)
-    out = []
-    for i in np.unique(asked[0]):
-        n = int(length[i])
-        own = asked[:, asked[0] == i]
-        for low in range(0, own.shape[1], 512):
-            _, texts, starts = own[:, low : low + 512]
-            reach = (first[texts] + starts - n // 2)[:, None] + np.arange(2 * n + n // 4 + 2)
-            inside = (reach >= first[texts][:, None]) & (reach < first[texts + 1][:, None])
+
+    def passages(item: np.ndarray, begin: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Text and words of the passages where items would begin, with the
+        rows they stand for; the items' lengths are in ascending order."""
+        low = 0
+        while low < len(item):
+            ahead = items.length[item[low : low + CELLS // items.length[item[low]] + 1]]
+            width = 2 * ahead + ahead // 4 + 2
+            high = low + max(int(np.searchsorted(width * np.arange(1, len(width) + 1), CELLS, "right")), 1)
+            rows = np.arange(low, high)
+            text = np.searchsorted(first, begin[rows], "right") - 1
+            reach = (begin[rows] - items.length[item[rows]] // 2)[:, None] + np.arange(width[high - low - 1])
+            inside = (reach >= first[text][:, None]) & (reach < first[text + 1][:, None])
             # No word has the hash 0, which fills up short passages.
-            passages = np.where(inside, words[np.clip(reach, 0, len(words) - 1)], np.uint64(0))
-            out.append(np.stack([texts, np.full(len(texts), i), align(items.words[i], passages)]))
+            yield rows, text, np.where(inside, words[np.clip(reach, 0, len(words) - 1)], np.uint64(0))
+            low = high
+
+    out = []
+    at, gram = items.hits(words, first)
+    done = np.cumsum(items.count[gram])
+    low = 0
+    while low < len(at):
+        high = max(int(np.searchsorted(done, done[low] + SEEDS)), low + 1)
+        count = items.count[gram[low:high]]
+        rows = ranges(items.first[gram[low:high]], count)
+        seed, item = np.repeat(at[low:high], count), items.item[rows]
+        # Where the item would begin; nearby seeds ask for the same passage.
+        start = first[np.searchsorted(first, seed, "right") - 1]
+        step = np.maximum(items.length[item] // 4, 1)
+        begin = start + np.maximum(seed - items.place[rows] - start, 0) // step * step
+        item, begin = np.divmod(np.unique(item * len(words) + begin), len(words))
+        order = np.argsort(items.length[item], kind="stable")
+        item, begin = item[order], begin[order]
+        near = np.concatenate([rows[items.bound(item[rows], passage) >= min_score] for rows, _, passage in passages(item, begin)])
+        item, begin = item[near], begin[near]
+        order = np.argsort(item, kind="stable")
+        for own in np.split(order, np.flatnonzero(np.diff(item[order])) + 1) if len(order) else []:
+            i = item[own[0]]
+            for _, text, passage in passages(item[own], begin[own]):
+                out.append(np.stack([text, np.full(len(text), i), align(items.words[i], passage)]))
+        low = high
     found = np.concatenate([*out, np.zeros((3, 0))], axis=1)
+    found = found[:, found[2] >= min_score]
     return found[0].astype(np.int64), found[1].astype(np.int64), found[2]
 
 
-def item_blocks(benchmark: DataFrame, docs: DataFrame) -> Iterator[Items]:
-    """Benchmark items with their rare grams, a bounded block at a time."""
-
-    def counted(items: Items) -> Items:
-        def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(len(items.keys), np.int64)
-            for batch in batches:
-                for _, _, data, offsets in text_slices(batch.column(0)):
-                    total += np.bincount(items.hits(*_words(data, offsets))[1], minlength=len(total))
-            seen = np.flatnonzero(total)
-            yield pa.RecordBatch.from_arrays([pa.array(items.keys[seen].view(np.int64)), pa.array(total[seen])], ["gram", "n"])
-
-        rows = docs.select("text").mapInArrow(frequencies, "gram long, n long").groupBy("gram").agg(F.sum("n")).collect()
-        items.keep_rare({r[0]: r[1] for r in rows})
-        return items
-
+def item_blocks(benchmark: DataFrame) -> Iterator[Items]:
+    """Benchmark items with their seeds, a bounded block at a time."""
     ids, texts, size = [], [], 0
     for row in benchmark.where("text is not null and item_id is not null").select("item_id", "text").distinct().toLocalIterator():
         ids.append(row.item_id)
         texts.append(row.text)
         size += len(row.text)
         if size >= BLOCK_CHARS:
-            yield counted(Items(ids, texts))
+            yield Items(ids, texts)
             ids, texts, size = [], [], 0
     if ids:
-        yield counted(Items(ids, texts))
+        yield Items(ids, texts)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
@@ -171,7 +187,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCO
     each; a document is reported once per item, with its best passage.
     """
     found = docs.sparkSession.createDataFrame([], "doc_id long, item_id long, score double")
-    for items in item_blocks(benchmark, docs):
+    for items in item_blocks(benchmark):
         found = found.unionByName(docs.select("doc_id", "text").mapInArrow(_scanner(items, min_score), "doc_id long, item_id long, score double"))
     return found
 
@@ -180,9 +196,8 @@ def _scanner(items: Items, min_score: float):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low, _, data, offsets in text_slices(batch.column(1)):
-                text, item, score = _matches(items, data, offsets)
+                text, item, score = _matches(items, data, offsets, min_score)
                 order = np.lexsort((-score, item, text))
-                order = order[score[order] >= min_score]
                 once = order[np.concatenate([[True], (np.diff(text[order]) != 0) | (np.diff(item[order]) != 0)])[: len(order)]]
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(text[once] + low)), pa.array([items.ids[i] for i in item[once]], pa.int64()), pa.array(score[once])], ["doc_id", "item_id", "score"])
 
@@ -192,14 +207,14 @@ def _scanner(items: Items, min_score: float):
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """The rows of ``docs`` that contain no benchmark item, unchanged."""
     kept = docs
-    for items in item_blocks(benchmark, docs):
+    for items in item_blocks(benchmark):
 
         def clean(batches: Iterator[pa.RecordBatch], items: Items = items) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 stays = np.ones(batch.num_rows, bool)
                 for low, _, data, offsets in text_slices(batch.column(batch.schema.get_field_index("text"))):
-                    text, _, score = _matches(items, data, offsets)
-                    stays[text[score >= min_score] + low] = False
+                    text, _, _ = _matches(items, data, offsets, min_score)
+                    stays[text + low] = False
                 yield batch.filter(pa.array(stays))
 
         kept = kept.mapInArrow(clean, docs.schema)
