@@ -21,9 +21,10 @@ from casebook.session import materialize
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are more likely toxic than not."""
+    """Drop documents that are more likely toxic than not.  Those that resemble
+    no labelled example stay, as nothing speaks against them."""
     model = fit_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return score_toxicity(docs, model).where("toxicity < 0.5").select(docs.columns)
+    return score_toxicity(docs, model).where("toxicity < 0.5 or size(evidence) = 0").select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
