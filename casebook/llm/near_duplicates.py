@@ -18,7 +18,7 @@ from itertools import combinations, permutations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casebook.llm.substring_dedup import join_words
@@ -115,14 +115,15 @@ def simhash(data: np.ndarray, offsets: np.ndarray, words: int) -> np.ndarray:
 
 
 def fingerprint_texts(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
-    """doc_id and fingerprint (a long) of every text; 0 without words."""
+    """doc_id, text_hash and fingerprint (a long) of every text; the fingerprint
+    is 0 without words."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [simhash(data, offsets, words) for _, _, data, offsets in text_slices(batch.column(1))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.concatenate([*found, np.zeros(0, np.uint64)]).view(np.int64))], ["doc_id", "fingerprint"])
+            found = [simhash(data, offsets, words) for _, _, data, offsets in text_slices(batch.column(2))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(np.concatenate([*found, np.zeros(0, np.uint64)]).view(np.int64))], ["doc_id", "text_hash", "fingerprint"])
 
-    return docs.select("doc_id", "text").mapInArrow(compute, "doc_id long, fingerprint long")
+    return docs.select("doc_id", F.xxhash64("text"), "text").mapInArrow(compute, "doc_id long, text_hash long, fingerprint long")
 
 
 def spanning_links(values: np.ndarray, distance: int) -> list[tuple[int, int]]:
@@ -176,6 +177,17 @@ def link_fingerprints(fingerprints: DataFrame, distance: int = MAX_DISTANCE) ->
     return keyed.repartition(parts, "key").sortWithinPartitions("key").mapInArrow(meet, "a long, b long").distinct()
 
 
+def _with_first(prints: DataFrame, row: Column, distance: int) -> DataFrame:
+    """Add ``first``, the smallest ``row`` of the component, to all fingerprints."""
+    classes = prints.groupBy("fingerprint").agg(F.min(row).alias("first"))
+    roots = connected_components(link_fingerprints(prints, distance))
+    classes = classes.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+    classes = materialize(classes, "fingerprint-classes")
+    # Written, so that the classes of a very large component can be split.
+    lowest = materialize(classes.groupBy("component").agg(F.min("first").alias("first")), "components")
+    return prints.join(classes.drop("first").join(lowest, "component").select("fingerprint", "first"), "fingerprint")
+
+
 def group_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
     """doc_id, fingerprint and component_id of every document.
 
@@ -185,15 +197,33 @@ def group_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, distance:
     are all returned; a component without any id has a NULL one; an empty
     table gives no rows.
     """
+    prints = materialize(fingerprint_texts(docs, words).drop("text_hash"), "fingerprints")
+    return _with_first(prints, F.col("doc_id"), distance).select("doc_id", "fingerprint", F.col("first").alias("component_id"))
+
+
+def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
+    """One row of ``docs`` for each component, unchanged.
+
+    It is the row with the smallest doc_id, rows without one last, and of those
+    the one with the smallest hash of its text.  Ids may repeat or be missing:
+    rows are told apart by id and text together.
+    """
     prints = materialize(fingerprint_texts(docs, words), "fingerprints")
-    classes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
-    roots = connected_components(link_fingerprints(prints, distance))
-    classes = classes.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
-    classes = materialize(classes, "fingerprint-classes")
-    # Written, so that the classes of a very large component can be split.
-    lowest = materialize(classes.groupBy("component").agg(F.min("first").alias("component_id")), "components")
-    ids = classes.join(lowest, "component").select("fingerprint", "component_id")
-    return prints.join(ids, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
+    found = _with_first(prints, row, distance).select("doc_id", "text_hash", row.eqNullSafe(F.col("first")).alias("is_first"))
+    # Rows that are not the only one of their id and text, or not the first of their component.
+    keys = found.groupBy("doc_id", "text_hash").agg(F.first("is_first").alias("is_first"), F.count("*").alias("n"))
+    surplus = materialize(keys.where("n > 1 or not is_first"), "surplus-rows")
+    hashed = docs.withColumn("_text_hash", F.xxhash64("text")).alias("d")
+
+    def rows(of: DataFrame, how: str) -> DataFrame:
+        return hashed.join(of.alias("s"), F.expr("d.doc_id <=> s.doc_id and d._text_hash = s.text_hash"), how)
+
+    kept = rows(surplus, "left_anti")
+    repeated = surplus.where("is_first")
+    if not repeated.isEmpty():
+        kept = kept.unionByName(rows(repeated, "left_semi").dropDuplicates(["doc_id", "_text_hash"]))
+    return kept.select(docs.columns)
 
 
 def group_corpus(spark: SparkSession, sf_dir: str) -> DataFrame:

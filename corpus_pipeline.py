@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casebook.llm.decontamination import drop_leaks
-from casebook.llm.near_duplicates import group_near_duplicates
+from casebook.llm.near_duplicates import drop_near_duplicates
 from casebook.llm.packing import pack_documents
 from casebook.llm.substring_dedup import drop_earlier_passages
 from casebook.llm.toxicity import fit_toxicity, score_toxicity
@@ -28,10 +28,8 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near-duplicates; documents
-    without an id stay."""
-    copies = group_near_duplicates(docs).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group of near-duplicates."""
+    return drop_near_duplicates(docs)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from corpus_pipeline import remove_toxic
+from corpus_pipeline import keep_one_of_each_group, remove_toxic
 from tests.llm.conftest import words
 
 
@@ -21,3 +21,13 @@ def test_documents_like_toxic_examples_go(spark, scratch):
     docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
     spark.createDataFrame([(i, 0, i % 2) for i in range(200)], "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
     assert {r.doc_id for r in remove_toxic(spark, docs, scratch).collect()} == set(range(0, 200, 2))
+
+
+def test_one_row_of_each_group_stays_whatever_its_id(spark, no_docs):
+    rng = random.Random(9)
+    a, b, c, d, e = (" ".join(words(rng, 80)) for _ in range(5))
+    rows = [(1, a), (1, a), (2, a), (2, b), (3, c), (None, c), (None, d), (None, d), (None, e), (5, None), (6, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = [tuple(r) for r in keep_one_of_each_group(spark, docs, "").collect()]
+    assert sorted(left, key=repr) == sorted([(1, a), (2, b), (3, c), (None, d), (None, e), (5, None)], key=repr)
+    assert keep_one_of_each_group(spark, no_docs, "").count() == 0
