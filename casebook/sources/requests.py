@@ -13,8 +13,9 @@ as the first element of a JSON array closed by a sentinel object: the array
 parses only if the body is exactly one JSON value, and the body is an object
 only if that first element is a struct without the sentinel's key.
 
-The reader also rewrites numbers (``1.50`` becomes ``1.5``), so number tokens
-are put in quotes before parsing and come back as the client wrote them.
+The reader also writes numbers, objects and arrays anew (``1.50`` becomes
+``1.5``, and ``{"a": 1}`` loses its space), so they are put in quotes before
+parsing and come back as the client wrote them.
 """
 
 from __future__ import annotations
@@ -31,6 +32,9 @@ _NUMBER_TOKEN = (
     r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*[,}\]])"
 )
 
+# One bracket, or everything up to the next bracket outside strings.
+_BRACKET_OR_REST = r'[\[\]{}]|(?:[^"\[\]{}]++|"(?:[^"\\]++|\\.)*+")++'
+
 JSON_OPTIONS = {
     "mode": "PERMISSIVE",
     "allowSingleQuotes": "false",
@@ -49,11 +53,52 @@ def distinct_requests(log: DataFrame, key: str = "request_id") -> DataFrame:
     return log.dropDuplicates([key])
 
 
+def quote_nested(body: Column) -> Column:
+    """A JSON object with each object or array in it replaced by a JSON string
+    that holds its literal text.
+
+    The body is cut at its brackets, and one pass over the parts follows the
+    depth of nesting and notes where a value of the outermost object opens and
+    closes.  Strings are parts of their own, so brackets in them do not count.
+    """
+    parts = F.regexp_extract_all(body, F.lit(_BRACKET_OR_REST), F.lit(0))
+    spans = F.array().cast("array<struct<first:int,last:int>>")
+    start = F.struct(F.lit(0).alias("depth"), F.lit(1).alias("at"), F.lit(0).alias("first"), spans.alias("spans"))
+
+    def step(state: Column, part: Column) -> Column:
+        opens, closes = part.isin("{", "["), part.isin("}", "]")
+        span = F.array(F.struct(state["first"].alias("first"), state["at"].alias("last")))
+        return F.struct(
+            (state["depth"] + F.when(opens, 1).when(closes, -1).otherwise(0)).alias("depth"),
+            (state["at"] + 1).alias("at"),
+            F.when(opens & (state["depth"] == 1), state["at"]).otherwise(state["first"]).alias("first"),
+            F.when(closes & (state["depth"] == 2), F.concat(state["spans"], span)).otherwise(state["spans"]).alias("spans"),
+        )
+
+    def text(parts: Column, first: Column, last: Column) -> Column:
+        return F.array_join(F.slice(parts, first, F.greatest(last - first + 1, F.lit(0))), "")
+
+    def rewritten(found: Column) -> Column:
+        parts, spans = found["parts"], found["spans"]
+
+        def piece(span: Column, i: Column) -> Column:
+            behind = F.coalesce(F.get(spans, i - 1)["last"], F.lit(0)) + 1
+            literal = F.to_json(F.array(text(parts, span["first"], span["last"])))
+            return F.concat(text(parts, behind, span["first"] - 1), F.substring(literal, F.lit(2), F.char_length(literal) - 2))
+
+        end = F.coalesce(F.get(spans, F.size(spans) - 1)["last"], F.lit(0)) + 1
+        return F.concat(F.array_join(F.transform(spans, piece), ""), text(parts, end, F.size(parts)))
+
+    # One element, so that the parts and spans are found once for all their uses.
+    found = F.struct(parts.alias("parts"), F.aggregate(parts, start, step)["spans"].alias("spans"))
+    return F.transform(F.array(found), rewritten)[0]
+
+
 def body_struct(body: Column, fields: list[str], string_only: bool = False) -> tuple[Column, Column]:
     """Parse a JSON body; return ``(fields_struct, malformed)``.
 
     With ``string_only=False`` each field is a string: a JSON string gives
-    its decoded text, any other JSON value its JSON text, and an absent key
+    its decoded text, any other JSON value its literal text, and an absent key
     or JSON null gives NULL.  With ``string_only=True`` each field is a
     VARIANT, so callers can tell a JSON string from a number with the same
     digits.  When a key repeats, the last value wins, as in JavaScript.
@@ -71,9 +116,9 @@ def body_struct(body: Column, fields: list[str], string_only: bool = False) -> t
         (F.size(parsed) == 2) & first.isNotNull() & first[_END].isNull() & (parsed[1][_END] == 1)
     )
     if not string_only:
-        # Numbers inside objects and arrays stay numbers: take those values
-        # from the body as it came, parsed again only where there are any.
-        values = [F.when(first[f].rlike(r"^[\[{]"), parse(body)[0][f]).otherwise(first[f]).alias(f) for f in fields]
+        # Only bodies that hold an object or array in a field are parsed again.
+        literal = parse(quote_nested(body))[0]
+        values = [F.when(first[f].rlike(r"^[\[{]"), literal[f]).otherwise(first[f]).alias(f) for f in fields]
         return F.struct(*values), F.coalesce(~well_formed, F.lit(True))
     return first, F.coalesce(~well_formed, F.lit(True))
 

@@ -24,7 +24,7 @@ pairs = st.lists(st.tuples(st.sampled_from(["title", "value", "id", "Title", "on
 
 def dumps(items, ascii_only, spaced):
     sep = (", ", ": ") if spaced else (",", ":")
-    inner = sep[0].join(json.dumps(k) + sep[1] + json.dumps(v, ensure_ascii=ascii_only, separators=(",", ":")) for k, v in items)
+    inner = sep[0].join(json.dumps(k) + sep[1] + json.dumps(v, ensure_ascii=ascii_only, separators=sep) for k, v in items)
     return "{" + inner + "}"
 
 
@@ -59,12 +59,23 @@ def expected(body):
     return (False, obj.get("title"), obj.get("value"))
 
 
-def same_field(got, want):
-    """A JSON string lands as its text; any other value as JSON text of the
-    same value (spacing and escapes may differ)."""
+def literal(body, key):
+    """The text that stands for the last value of a key in a JSON object."""
+    decoder, at, found = json.JSONDecoder(), body.index("{") + 1, None
+    skip = lambda at: at + len(body[at:]) - len(body[at:].lstrip(" \t\r\n,:"))
+    while body[skip(at)] != "}":
+        name, at = decoder.raw_decode(body, skip(at))
+        start = skip(at)
+        _, at = decoder.raw_decode(body, start)
+        found = body[start:at] if name == key else found
+    return found
+
+
+def same_field(got, want, body, key):
+    """A JSON string lands as its text; any other value as the client wrote it."""
     if want is None or isinstance(want, str):
         return got == want
-    return got is not None and json.loads(got) == want
+    return got == literal(body, key)
 
 
 @settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
@@ -80,5 +91,5 @@ def test_landing_matches_python_json(spark, bodies):
     for i, text in enumerate(texts):
         malformed, title, value = expected(text)
         assert got[i][0] == malformed, text
-        assert same_field(got[i][1], title), text
-        assert same_field(got[i][2], value), text
+        assert same_field(got[i][1], title, text, "title"), text
+        assert same_field(got[i][2], value, text, "value"), text

@@ -33,7 +33,7 @@ def test_fields_by_exact_key(spark):
         (False, None, None),
         (False, "água", None),
         (False, "b", None),
-        (False, "true", '{"x":1}'),
+        (False, "true", '{"x":  1}'),
         (False, None, " 12.5 "),
     ]
 
@@ -55,6 +55,17 @@ def test_numbers_keep_their_text(spark):
     ]
 
 
+def test_objects_and_arrays_keep_their_text(spark):
+    values = ['{"a": 1.50, "b":1e2}', '[ ]', '[[1.0 , {"]": "}\\"{"}],\n\t2]', '{"a":{"b":{"c":[[[ 0.0 ]]]}}}', '{"é\\u00e9": "\\/"}']
+    bodies = [f'{{"id": [0.0], "title" : {v} , "value":{w}}}' for v, w in zip(values, values[::-1])]
+    assert land(spark, bodies, ["title", "value"]) == [(False, v, w) for v, w in zip(values, values[::-1])]
+    # The last of several equal keys counts, whatever its kind.
+    bodies = ['{"title":{"a": 1},"title":"{\\"a\\":1}"}', '{"title":"[","title":[ 1 ]}', '{"t\\u0069tle":[ 1.0 ]}', '{"title":[ 1 ]}}', '{"title":[ 01 ]}']
+    assert land(spark, bodies, ["title"]) == [(False, '{"a":1}'), (False, "[ 1 ]"), (False, "[ 1.0 ]"), (True, None), (True, None)]
+    many = "[" + ", ".join(["[1.0]"] * 20_000) + "]"
+    assert land(spark, [f'{{"title":{many}}}'], ["title"]) == [(False, many)]
+
+
 def test_string_only_fields(spark):
     bodies = ['{"login":"00001234"}', '{"login":1234}', '{"login":null}', '{"id":"x"}', '{"login":["a"]}', '{"login":" a "}']
     got = land(spark, bodies, ["login"], string_only=True)
