@@ -42,6 +42,7 @@ JOBS = {
         ingest.post_cases,
         ingest.post_cases_lenient,
         ingest.delete_cases,
+        ingest.delete_cases_in_place,
         ingest.cases_after_deletes,
         ingest.lookup_case_owners,
         ingest.apply_request_log,

@@ -49,12 +49,14 @@ def join_incidents_ongs(incidents: DataFrame, ongs: DataFrame) -> DataFrame:
     return joined.select(*FEED_COLUMNS)
 
 
-def feed_ids(incidents: DataFrame, ongs: DataFrame, hot: list | None = None) -> DataFrame:
-    """Ids of the incidents the feed can show (those with an existing NGO)."""
+def feed_ids(incidents: DataFrame, ongs: DataFrame, hot: list | None = None, keep: list[str] | None = None) -> DataFrame:
+    """Ids of the incidents the feed can show (those with an existing NGO), and
+    the columns ``keep``."""
+    columns = ["id", *(keep or [])]
     owned = split_hot_join(
-        incidents.select("id", "ong_id"), ongs.select(F.col("id").alias("ong_id")), "ong_id", "left_semi", hot=hot
+        incidents.select("ong_id", *columns), ongs.select(F.col("id").alias("ong_id")), "ong_id", "left_semi", hot=hot
     )
-    return owned.select("id")
+    return owned.select(*columns)
 
 
 def assign_pages(df: DataFrame, key: str = "id", size: int = PAGE_SIZE) -> DataFrame:
@@ -116,8 +118,13 @@ def feed_page(incidents: DataFrame, ongs: DataFrame, page: int = 1, size: int =
     filters, so only the row groups holding them are read.
     """
     ids = page_ids(incidents, ongs, max(1, int(page)), size)
+    return detailed_page(incidents, ongs, ids, count_incidents(incidents))
+
+
+def detailed_page(incidents: DataFrame, ongs: DataFrame, ids: list[int], total: Column) -> DataFrame:
+    """The feed's columns of a page's few incidents, in id order, and ``total``."""
     rows = incidents.select(*INCIDENT_COLUMNS).where(F.col("id").isin(ids))
     owners = [r.ong_id for r in rows.select("ong_id").distinct().collect()]
     contacts = owner_contacts(ongs).where(F.col("ong_id").isin(owners))
     detailed = rows.join(F.broadcast(contacts), "ong_id")
-    return detailed.select(*FEED_COLUMNS, count_incidents(incidents).alias("total_count")).orderBy("id")
+    return detailed.select(*FEED_COLUMNS, total.cast("bigint").alias("total_count")).orderBy("id")

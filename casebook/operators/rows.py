@@ -44,7 +44,12 @@ def paginate(df: DataFrame, order_by: str, page: int = 1, size: int = 5) -> Data
     """Rows ``(page-1)*size+1 .. page*size`` of ``df`` ordered by the
     whole-number column ``order_by``.  Pages below 1 mean page 1; past the end
     is empty.  Deep pages cost no more than the first."""
-    found = key_at(df, order_by, (max(1, int(page)) - 1) * size + 1)
+    return rows_from(df, order_by, (max(1, int(page)) - 1) * size + 1, size)
+
+
+def rows_from(df: DataFrame, order_by: str, place: int, size: int) -> DataFrame:
+    """``size`` rows from the one at ``place`` (from 1) on, in key order."""
+    found = key_at(df, order_by, place)
     if found is None:
         return df.limit(0)
     first, place = found

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from casebook.operators import feed as ops
 from casebook.operators.skew import split_hot_join
+from casebook.sources.case_store import CaseStore
 from casebook.sources.requests import distinct_requests
 from casebook.sources.tables import Registry, read_back, write_table
 from casebook.session import materialize, new_output_dir, scratch
@@ -18,7 +19,9 @@ from casebook.schemas import PAGE_SIZE
 def incident_feed_page(spark: SparkSession, tables_dir: str, page: int = 1) -> DataFrame:
     """One page of the public feed: five cases joined to their NGO in id
     order, each row carrying the count of all stored cases."""
-    reg = Registry(spark, tables_dir)
+    reg, store = Registry(spark, tables_dir), CaseStore(spark, tables_dir)
+    if store.exists():  # its counts tell where the page begins
+        return store.feed_page(reg.ongs(), page, PAGE_SIZE)
     return ops.feed_page(reg.incidents(), reg.ongs(), page, PAGE_SIZE)
 
 

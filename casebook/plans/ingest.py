@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from casebook.operators import writes
 from casebook.schemas import CASE_FIELDS, INCIDENTS, ONG_FIELDS
 from casebook.session import materialize, new_output_dir, scratch
+from casebook.sources.case_store import CaseStore
 from casebook.sources.requests import distinct_requests, land_log
 from casebook.sources.tables import Registry, read_back, refuse_overwrite, write_table
 
@@ -175,6 +176,23 @@ def delete_cases(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     return receipts
 
 
+def delete_cases_in_place(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Delete cases at their owners' request within a stored case table, at a
+    cost that follows the number of deletes; returns the deleted cases.
+
+    The table lies in the output folder and starts as a copy of the registry's
+    ``incidents``; later runs with the same folder go on with it.  The registry
+    read stays as it is.
+    """
+    reg = Registry(spark, tables_dir)
+    out = _out(spark, out_dir, "stored-cases")
+    refuse_overwrite(spark, tables_dir, out)
+    store = CaseStore(spark, out)
+    if not store.exists():
+        store.create(reg.incidents(), reg.ongs())
+    return store.delete(reg.table("case_deletes"), reg.ongs())
+
+
 # ---------------------------------------------------------------- nightly run
 
 
@@ -282,6 +300,13 @@ SELECT l.request_id, l.id AS incident_id,
 FROM l LEFT JOIN f ON f.id = l.id
 """
 
+CASES_DELETED_SQL = _DELETE_TARGETS + """,
+f AS (SELECT id, min(request_id) AS request_id FROM l WHERE owns GROUP BY id)
+SELECT i.*, f.request_id,
+       (SELECT any_value(d.received_at) FROM case_deletes d WHERE d.request_id = f.request_id)::TIMESTAMP AS deleted_at
+FROM f JOIN incidents i ON i.id = f.id
+"""
+
 CASES_AFTER_DELETES_SQL = _DELETE_TARGETS + """
 SELECT * FROM incidents WHERE id NOT IN (SELECT id FROM l WHERE owns)
 """

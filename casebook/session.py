@@ -77,7 +77,7 @@ def materialize(df, name: str = "stage"):
     return spark.read.parquet(path)
 
 
-def _delete(spark: SparkSession, path: str) -> None:
+def remove_made(spark: SparkSession, path: str) -> None:
     """Remove a folder this process wrote, through Hadoop's file system API.
     Sessions without a JVM gateway (Spark Connect) leave it in place."""
     try:
@@ -103,4 +103,4 @@ def scratch(spark: SparkSession):
     finally:
         _made.reset(token)
         for path in made:
-            _delete(spark, path)
+            remove_made(spark, path)

@@ -8,7 +8,6 @@ inferred.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from casebook.schemas import TABLES
@@ -47,6 +46,15 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in the folder ``path``; none if it does not exist."""
+    if not _exists(spark, path):
+        return []
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(hpath)
+    return [status.getPath().getName() for status in found if status.isDirectory()]
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when a write to the folder ``path`` ran to its end."""
     return _exists(spark, f"{path}/_SUCCESS")
@@ -74,15 +82,9 @@ def refuse_overwrite(spark: SparkSession, root: str, out: str) -> None:
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` is a single Parquet file rather than a folder: a
-    file lists only itself as input, a folder lists the files inside it."""
-    try:
-        files = spark.read.parquet(path).inputFiles()
-    except AnalysisException:
-        # An empty folder has no schema to infer; it is still a folder.
-        return False
-    name = path.rstrip("/").rsplit("/", 1)[-1]
-    return len(files) == 1 and files[0].rstrip("/").rsplit("/", 1)[-1] == name
+    """True when ``path`` is a single file rather than a folder."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath).isFile()
 
 
 def stream_files(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
