@@ -70,25 +70,24 @@ def assign_pages(df: DataFrame, key: str = "id", size: int = PAGE_SIZE) -> DataF
 
 
 def feed_pages(incidents: DataFrame, ongs: DataFrame, size: int = PAGE_SIZE, hot: list | None = None) -> DataFrame:
-    """``id, row_number, page, position`` for every row of the feed.
+    """``id, ong_id, row_number, page, position`` for every row of the feed.
 
     The narrow list of feed ids is written once, since numbering reads it
     three times (quantiles, the numbering window and the bucket sizes).
     """
-    return assign_pages(materialize(feed_ids(incidents, ongs, hot), "feed-ids"), "id", size)
+    return assign_pages(materialize(feed_ids(incidents, ongs, hot, ["ong_id"]), "feed-ids"), "id", size)
 
 
 def with_details(rows: DataFrame, incidents: DataFrame, ongs: DataFrame, hot: list | None = None) -> DataFrame:
-    """Attach incident and NGO columns to rows keyed by incident ``id``.
+    """Attach incident and NGO columns to rows of incidents (``id``, ``ong_id``).
 
-    The owner is looked up on narrow ``(id, ong_id)`` rows and the wide text
-    columns are joined last, so long descriptions cross the network once.
+    The wide text columns are joined last, so long descriptions cross the
+    network once.
     The NGO join is split on hot owners (measured on the whole incidents
     table unless given): one NGO can own a large share of the selected cases.
     """
-    owned = rows.join(incidents.select("id", "ong_id"), "id")
     keys = hot_owners(incidents) if hot is None else hot
-    contacts = split_hot_join(owned, owner_contacts(ongs), "ong_id", "inner", hot=keys)
+    contacts = split_hot_join(rows, owner_contacts(ongs), "ong_id", "inner", hot=keys)
     return contacts.join(incidents.select("id", "title", "description", "value"), "id")
 
 

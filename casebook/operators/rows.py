@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,6 +58,18 @@ def rows_from(df: DataFrame, order_by: str, place: int, size: int) -> DataFrame:
     return df.where(F.col(order_by) >= first).orderBy(order_by).offset(place - 1).limit(size)
 
 
+def within_ranges(df: DataFrame, rows: DataFrame, key: str = "id", ranges: int = 64) -> DataFrame:
+    """The part of ``df`` whose whole-number ``key`` lies in one of at most
+    ``ranges`` ranges that hold all keys of ``rows``.  The ranges reach the scan, so
+    a few rows close together cost little, however large ``df`` is."""
+    low, high = rows.agg(F.min(key), F.max(key)).first()
+    if low is None:
+        return df.limit(0)
+    part = F.expr(f"(`{key}` - {low}L) div {(high - low) // ranges + 1}L")
+    found = rows.groupBy(part.alias("part")).agg(F.min(key).alias("low"), F.max(key).alias("high")).collect()
+    return df.where(reduce(lambda a, b: a | b, [F.col(key).between(r.low, r.high) for r in found]))
+
+
 def first_match(df: DataFrame, predicate: Column) -> DataFrame:
     """At most one row satisfying ``predicate`` (the filter is pushed to the
     scan and the scan stops after the first hit)."""

@@ -73,7 +73,7 @@ def answer_page_requests(requests: DataFrame, incidents: DataFrame, ongs: DataFr
     pages = materialize(ops.feed_pages(incidents, ongs, PAGE_SIZE, hot), "feed-pages")
     wanted = requests.select("page").distinct()
     # Only the pages someone asked for get their details attached.
-    on_pages = pages.join(wanted, "page", "left_semi").select("id", "page", "position")
+    on_pages = pages.join(wanted, "page", "left_semi").select("id", "ong_id", "page", "position")
     page_rows = materialize(ops.with_details(on_pages, incidents, ongs, hot), "feed-page-rows")
     # Most reads ask for the first pages: split hot pages off the shuffle.
     answered = split_hot_join(requests, page_rows, "page", "inner")
@@ -107,7 +107,7 @@ def export_feed_pages_json(spark: SparkSession, tables_dir: str, out_dir: str |
     with scratch(spark):
         hot = ops.hot_owners(incidents)
         pages = materialize(ops.feed_pages(incidents, ongs, PAGE_SIZE, hot), "feed-pages")
-        rows = ops.with_details(pages.select("id", "page", "position"), incidents, ongs, hot)
+        rows = ops.with_details(pages.select("id", "ong_id", "page", "position"), incidents, ongs, hot)
         docs = page_documents(rows, ops.count_incidents(incidents))
         bodies = docs.select("page", "row_count", "total_count", F.to_json(F.struct("incidents")).alias("body"))
         path = write_table(bodies, f"{out}/feed_page_documents.parquet")

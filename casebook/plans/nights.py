@@ -9,10 +9,10 @@ the logs judges all nights together and the registry is written once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from casebook.functions.parsing import parse_case_id
+from casebook.functions.parsing import parse_case_id, utc_date
 from casebook.operators import writes
 from casebook.operators.rows import exclude_ids
 from casebook.operators.skew import split_hot_join
@@ -24,11 +24,6 @@ from casebook.sources.tables import Registry, read_back, refuse_overwrite, write
 DEFAULT_SALT = "casebook-nights"
 
 
-def utc_date(received_at: Column) -> Column:
-    """The UTC date of a timestamp, whatever the session's time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(received_at) / 86400).cast("int"))
-
-
 def judge_deletes(deletes: DataFrame, cases: DataFrame) -> DataFrame:
     """Receipts ``request_id, incident_id, status, night`` for delete requests
     of several nights.

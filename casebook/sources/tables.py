@@ -41,14 +41,14 @@ class Registry:
         return stream_files(self.spark, self.path(name), name, max_files_per_trigger)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def folder_exists(spark: SparkSession, path: str) -> bool:
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
 def folder_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders in the folder ``path``; none if it does not exist."""
-    if not _exists(spark, path):
+    if not folder_exists(spark, path):
         return []
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     found = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(hpath)
@@ -57,12 +57,12 @@ def folder_names(spark: SparkSession, path: str) -> list[str]:
 
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when a write to the folder ``path`` ran to its end."""
-    return _exists(spark, f"{path}/_SUCCESS")
+    return folder_exists(spark, f"{path}/_SUCCESS")
 
 
 def table_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     """The Parquet table at ``path``, or no rows if nothing was written yet."""
-    if _exists(spark, path):
+    if folder_exists(spark, path):
         return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)
 

@@ -3,9 +3,6 @@ posts, register NGOs and judge deletes as their logs arrive."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +10,7 @@ from casebook.functions.parsing import parse_page
 from casebook.operators import feed as feed_ops
 from casebook.operators import lookups, writes
 from casebook.operators.numbering import dense_number
+from casebook.operators.rows import within_ranges
 from casebook.operators.skew import split_hot_join
 from casebook.schemas import (
     ACCEPTED,
@@ -29,57 +27,11 @@ from casebook.schemas import (
 from casebook.session import materialize, new_output_dir, scratch
 from casebook.sources.requests import parse_body
 from casebook.sources.tables import Registry, is_complete, stream_files, table_or_empty
+from casebook.streaming.batches import BATCH, BatchTable, batch_path, read_table, run_stream, written_once
 
-BATCH = "batch_id"
 DEFAULT_SALT = "casebook-stream"
 
 
-def batch_path(table: str, batch_id: int) -> str:
-    return f"{table}/{BATCH}={batch_id}"
-
-
-def earlier_batches(spark: SparkSession, table: str, batch_id: int, schema) -> DataFrame:
-    """Rows the stream wrote to ``table`` in batches before ``batch_id``.
-
-    Reading only earlier batches makes a replayed batch see exactly what
-    the first attempt saw.
-    """
-    if batch_id == 0:
-        return spark.createDataFrame([], schema)
-    try:
-        rows = spark.read.schema(_with_batch(schema)).parquet(table)
-    except AnalysisException:
-        # The table folder does not exist until a batch has written to it.
-        return spark.createDataFrame([], schema)
-    return rows.where(F.col(BATCH) < batch_id).drop(BATCH)
-
-
-def run_stream(
-    source: DataFrame,
-    process: Callable[[DataFrame, int], None],
-    checkpoint: str,
-    available_now: bool = True,
-):
-    """Deduplicate ``source`` on ``request_id`` and hand each micro-batch to
-    ``process(batch, batch_id)``.  With ``available_now`` the stream stops
-    once everything present has been processed; otherwise it keeps running
-    and the caller gets the running query."""
-    deduped = source.dropDuplicates(["request_id"])
-    spark = source.sparkSession
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        # Intermediate tables of a micro-batch are removed once it is written.
-        with scratch(spark):
-            process(batch, batch_id)
-
-    writer = deduped.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
-    if available_now:
-        query = writer.trigger(availableNow=True).start()
-        query.awaitTermination()
-        return query
-    return writer.start()
-
-
 def _paths(spark: SparkSession, out_dir: str | None, checkpoint: str | None, job: str) -> tuple[str, str]:
     out = (out_dir or new_output_dir(spark, job)).rstrip("/")
     return out, (checkpoint or f"{out}/_checkpoint")
@@ -90,34 +42,6 @@ def _source(spark: SparkSession, tables_dir: str, log: str, source: str | None,
     return stream_files(spark, path, log, max_files)
 
 
-def _write(df: DataFrame, table: str, batch_id: int, partition_by: str | None = None) -> None:
-    if partition_by:
-        # One file per partition value rather than one per task and value.
-        df.repartition(partition_by).write.mode("overwrite").partitionBy(partition_by).parquet(
-            batch_path(table, batch_id)
-        )
-    else:
-        df.write.mode("overwrite").parquet(batch_path(table, batch_id))
-
-
-# Request facts of the delete stream are filed by a hash bucket of the case
-# id, so a micro-batch that corrects a few cases reads only their buckets.
-CASE_BUCKETS = 16
-
-
-def case_bucket(id_col):
-    return F.pmod(F.xxhash64(id_col), F.lit(CASE_BUCKETS)).cast("int")
-
-
-def read_table(spark: SparkSession, table: str, schema) -> DataFrame:
-    """Everything a stream wrote to ``table``, without the batch column
-    (empty when no micro-batch has run yet)."""
-    try:
-        return spark.read.schema(_with_batch(schema)).parquet(table).drop(BATCH)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
 # ---------------------------------------------------------------- logins
 
 
@@ -133,15 +57,15 @@ def stream_answer_logons(
     the answers table ``request_id, status, name``."""
     out, ckpt = _paths(spark, out_dir, checkpoint, "stream-logons")
     ongs = Registry(spark, tables_dir).ongs()
-    table = f"{out}/logon_answers"
+    answers = BatchTable(spark, f"{out}/logon_answers", "request_id long, status string, name string")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         logins = parse_body(batch, LOGIN_FIELDS, string_only=True).persist()
-        _write(lookups.lookup_ong_names(logins, ongs), table, batch_id)
+        answers.write(lookups.lookup_ong_names(logins, ongs), batch_id)
         logins.unpersist()
 
-    run_stream(_source(spark, tables_dir, "logons", source, max_files_per_trigger), process, ckpt)
-    return read_table(spark, table, _schema("request_id long, status string, name string"))
+    run_stream(_source(spark, tables_dir, "logons", source, max_files_per_trigger), process, out, ckpt)
+    return answers.rows()
 
 
 # ---------------------------------------------------------------- profiles
@@ -161,25 +85,29 @@ def stream_profile_read_summary(
     with scratch(spark):
         counts = materialize(lookups.owner_case_counts(Registry(spark, tables_dir).incidents()), "owner-counts")
         counts = counts.withColumnRenamed("ong_id", "caller_id")
-        table = f"{out}/profile_read_summary"
+        summary = BatchTable(spark, f"{out}/profile_read_summary", "request_id long, caller_id string, case_count long")
 
         def process(batch: DataFrame, batch_id: int) -> None:
             reads = batch.select("request_id", "caller_id").persist()
             joined = split_hot_join(reads, counts, "caller_id", "left")
-            _write(
-                joined.select("request_id", "caller_id", F.coalesce("case_count", F.lit(0)).cast("bigint").alias("case_count")),
-                table,
-                batch_id,
+            summary.write(
+                joined.select("request_id", "caller_id", F.coalesce("case_count", F.lit(0)).cast("bigint").alias("case_count")), batch_id
             )
             reads.unpersist()
 
-        run_stream(_source(spark, tables_dir, "profile_reads", source, max_files_per_trigger), process, ckpt)
-    return read_table(spark, table, _schema("request_id long, caller_id string, case_count long"))
+        run_stream(_source(spark, tables_dir, "profile_reads", source, max_files_per_trigger), process, out, ckpt)
+    return summary.rows()
 
 
 # ---------------------------------------------------------------- feed
 
 
+FEED_ANSWERS = (
+    "request_id long, page long, position int, id long, title string, description string, value decimal(8,2), "
+    "ong_id string, name string, whatsapp string, email string, city string, uf string, total_count long"
+)
+
+
 def stream_answer_feed_reads(
     spark: SparkSession,
     tables_dir: str,
@@ -196,41 +124,39 @@ def stream_answer_feed_reads(
     incidents, ongs = reg.incidents(), reg.ongs()
     with scratch(spark):
         hot = feed_ops.hot_owners(incidents)
-        numbered = feed_ops.feed_pages(incidents, ongs, PAGE_SIZE, hot).select("id", "page", "position")
+        numbered = feed_ops.feed_pages(incidents, ongs, PAGE_SIZE, hot).select("id", "ong_id", "page", "position")
         # Sorted by page, so that a micro-batch can skip files by their statistics.
         pages = materialize(numbered.repartitionByRange("page").sortWithinPartitions("page"), "stream-feed-pages")
         total = incidents.count()
-        table = f"{out}/feed_answers"
+        answers = BatchTable(spark, f"{out}/feed_answers", FEED_ANSWERS)
 
         def process(batch: DataFrame, batch_id: int) -> None:
             reqs = batch.select("request_id", parse_page(F.col("page")).alias("page")).where(F.col("page").isNotNull())
             reqs = reqs.persist()
             asked = reqs.agg(F.min("page").alias("low"), F.max("page").alias("high")).first()
             near = pages.where(F.col("page").between(asked["low"], asked["high"]))
-            on_pages = near.join(reqs.select("page").distinct(), "page", "left_semi").select("id", "page", "position")
-            page_rows = feed_ops.with_details(on_pages, incidents, ongs, hot)
+            on_pages = near.join(reqs.select("page").distinct(), "page", "left_semi").persist()
+            page_rows = feed_ops.with_details(on_pages, within_ranges(incidents, on_pages), ongs, hot)
             answered = split_hot_join(reqs, page_rows, "page", "inner")
-            _write(
+            answers.write(
                 answered.select(
                     "request_id", "page", "position", *feed_ops.FEED_COLUMNS, F.lit(total).cast("bigint").alias("total_count")
                 ),
-                table,
                 batch_id,
             )
+            on_pages.unpersist()
             reqs.unpersist()
 
-        run_stream(_source(spark, tables_dir, "feed_reads", source, max_files_per_trigger), process, ckpt)
-    schema = _schema(
-        "request_id long, page long, position int, id long, title string, description string, "
-        "value decimal(8,2), ong_id string, name string, whatsapp string, email string, city string, "
-        "uf string, total_count long"
-    )
-    return read_table(spark, table, schema)
+        run_stream(_source(spark, tables_dir, "feed_reads", source, max_files_per_trigger), process, out, ckpt)
+    return answers.rows()
 
 
 # ---------------------------------------------------------------- posts
 
 
+STAGED = "request_id long, status string, ong_id string, title string, description string, value decimal(8,2)"
+
+
 def stream_post_cases(
     spark: SparkSession,
     tables_dir: str,
@@ -243,7 +169,7 @@ def stream_post_cases(
     its status; accepted cases are numbered later in batch."""
     out, ckpt = _paths(spark, out_dir, checkpoint, "stream-posts")
     ongs = Registry(spark, tables_dir).ongs()
-    table = f"{out}/staged_case_posts"
+    staged = BatchTable(spark, f"{out}/staged_case_posts", STAGED)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         # Parsed once per micro-batch; the cache only saves work, since a
@@ -251,7 +177,7 @@ def stream_post_cases(
         posts = parse_body(batch, CASE_FIELDS).persist()
         judged = writes.judge_posts(posts, ongs, strict=True)
         ok = F.col("status") == ACCEPTED
-        _write(
+        staged.write(
             judged.select(
                 "request_id",
                 "status",
@@ -260,16 +186,12 @@ def stream_post_cases(
                 F.when(ok, F.col("description")).alias("description"),
                 F.when(ok, F.col("amount")).cast("decimal(8,2)").alias("value"),
             ),
-            table,
             batch_id,
         )
         posts.unpersist()
 
-    run_stream(_source(spark, tables_dir, "case_posts", source, max_files_per_trigger), process, ckpt)
-    schema = _schema(
-        "request_id long, status string, ong_id string, title string, description string, value decimal(8,2)"
-    )
-    return read_table(spark, table, schema)
+    run_stream(_source(spark, tables_dir, "case_posts", source, max_files_per_trigger), process, out, ckpt)
+    return staged.rows()
 
 
 def publish_staged_posts(
@@ -302,6 +224,11 @@ def publish_staged_posts(
 
 
 PUBLISHED = "request_id long, status string, id long, ong_id string, title string, description string, value decimal(8,2)"
+CASES = "id long, title string, description string, value decimal(8,2), ong_id string"
+
+
+def published_receipts(spark: SparkSession, out: str) -> BatchTable:
+    return BatchTable(spark, f"{out}/published_receipts", PUBLISHED)
 
 
 def start_publishing_cases(
@@ -327,23 +254,23 @@ def start_publishing_cases(
     # Ids in use when the stream starts: one number, found once.
     used = reg.incidents().select("id").unionByName(reg.table("case_post_receipts").select("id"))
     highest = used.agg(F.coalesce(F.max("id"), F.lit(0)).alias("id")).first()["id"]
-    receipts_table, marks_table = f"{out}/published_receipts", f"{out}/last_case_id"
+    receipts, cases = published_receipts(spark, out), BatchTable(spark, f"{out}/incidents", CASES)
+    marks = BatchTable(spark, f"{out}/last_case_id", "id long", merge=lambda rows: rows.agg(F.max("id").alias("id")))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        path = batch_path(receipts_table, batch_id)
+        path = batch_path(receipts.path, batch_id)
         if is_complete(spark, path):
             # The ids of its requests must still reach the stream's state.
             batch.select("request_id").write.format("noop").mode("overwrite").save()
         else:
-            before = earlier_batches(spark, marks_table, batch_id, _schema("id long"))
-            last = before.unionByName(spark.createDataFrame([(highest,)], "id long"))
-            _write(writes.post(parse_body(batch, CASE_FIELDS), last, ongs), receipts_table, batch_id)
-        receipts = spark.read.schema(PUBLISHED).parquet(path)
-        _write(receipts.agg(F.max("id").alias("id")), marks_table, batch_id)
-        _write(writes.new_case_rows(receipts), f"{out}/incidents", batch_id)
+            last = marks.before(batch_id).unionByName(spark.createDataFrame([(highest,)], "id long"))
+            receipts.write(writes.post(parse_body(batch, CASE_FIELDS), last, ongs), batch_id)
+        written = spark.read.schema(PUBLISHED).parquet(path)
+        marks.write(written.agg(F.max("id").alias("id")), batch_id)
+        cases.write(writes.new_case_rows(written), batch_id)
 
     posts = _source(spark, tables_dir, "case_posts", source, max_files_per_trigger)
-    return run_stream(posts, process, checkpoint or f"{out}/_checkpoint", available_now)
+    return run_stream(posts, process, out, checkpoint or f"{out}/_checkpoint", available_now)
 
 
 def stream_publish_cases(
@@ -359,12 +286,15 @@ def stream_publish_cases(
     does the same and keeps running."""
     out, ckpt = _paths(spark, out_dir, checkpoint, "stream-publish")
     start_publishing_cases(spark, tables_dir, out, ckpt, source, max_files_per_trigger, available_now=True)
-    return read_table(spark, f"{out}/published_receipts", _schema(PUBLISHED))
+    return published_receipts(spark, out).rows()
 
 
 # ---------------------------------------------------------------- sign-ups
 
 
+SIGNED_UP = "request_id long, status string, id string, name string, email string, whatsapp string, city string, uf string"
+
+
 def stream_register_ongs(
     spark: SparkSession,
     tables_dir: str,
@@ -380,27 +310,27 @@ def stream_register_ongs(
     id once issued never changes, also across restarts."""
     out, ckpt = _paths(spark, out_dir, checkpoint, "stream-signups")
     stored = Registry(spark, tables_dir).ongs().select("id")
-    receipts_table = f"{out}/ong_receipts"
-    ongs_table = f"{out}/ongs"
-    receipt_schema = _schema(
-        "request_id long, status string, id string, name string, email string, whatsapp string, city string, uf string"
-    )
+    receipts, ongs = BatchTable(spark, f"{out}/ong_receipts", SIGNED_UP), BatchTable(spark, f"{out}/ongs", "id string")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        issued = earlier_batches(spark, ongs_table, batch_id, _schema("id string")).select("id")
-        taken = stored.unionByName(issued)
-        receipts = writes.register(parse_body(batch, ONG_FIELDS), taken, salt)
-        _write(receipts, receipts_table, batch_id)
-        written = spark.read.schema(receipt_schema).parquet(batch_path(receipts_table, batch_id))
-        _write(writes.new_ong_rows(written), ongs_table, batch_id)
+        taken = stored.unionByName(ongs.before(batch_id))
+        receipts.write(writes.register(parse_body(batch, ONG_FIELDS), taken, salt), batch_id)
+        written = spark.read.schema(SIGNED_UP).parquet(batch_path(receipts.path, batch_id))
+        ongs.write(writes.new_ong_rows(written), batch_id)
 
-    run_stream(_source(spark, tables_dir, "ong_signups", source, max_files_per_trigger), process, ckpt)
-    return read_table(spark, receipts_table, receipt_schema)
+    run_stream(_source(spark, tables_dir, "ong_signups", source, max_files_per_trigger), process, out, ckpt)
+    return receipts.rows()
 
 
 # ---------------------------------------------------------------- deletes
 
 
+DELETE_VERDICTS = "request_id long, incident_id long, status string"
+# Size of the buckets that request facts are filed by.
+CASES_PER_BUCKET = 1_000_000
+LEAST_BUCKETS = 16
+
+
 def stream_delete_cases(
     spark: SparkSession,
     tables_dir: str,
@@ -417,86 +347,54 @@ def stream_delete_cases(
     requests plus corrected verdicts for earlier requests of cases whose
     ``first_ok`` a late request lowered.  The receipts table read back keeps
     the latest verdict per request, which equals judging the whole log at
-    once.  Cases are looked up in the incidents table as it stood at start.
+    once.  Cases are looked up in the incidents table as it stood when the stream
+    first started; that table is kept, so that restarts judge by it too.
     """
     out, ckpt = _paths(spark, out_dir, checkpoint, "stream-deletes")
-    with scratch(spark):
-        owners = materialize(Registry(spark, tables_dir).incidents().select("id", "ong_id"), "stream-case-owners")
-        facts_table, state_table, receipts_table = f"{out}/delete_facts", f"{out}/case_state", f"{out}/delete_receipts"
-        fact_schema = "request_id long, id long, found boolean, owns boolean, case_bucket int"
-        state_schema = "id long, first_ok long"
-
-        def verdict(first_ok: str = "first_ok"):
-            return (
-                F.when(~F.col("found"), F.lit(NOT_FOUND))
-                .when(F.col(first_ok).isNotNull() & (F.col("request_id") > F.col(first_ok)), F.lit(NOT_FOUND))
-                .when(F.col("request_id") == F.col(first_ok), F.lit(DELETED))
-                .otherwise(F.lit(FORBIDDEN))
-            )
-
-        def process(batch: DataFrame, batch_id: int) -> None:
-            targets = writes.delete_targets(batch, owners)
-            facts = materialize(
-                targets.select(
-                    "request_id",
-                    "id",
-                    F.coalesce("_found", F.lit(False)).alias("found"),
-                    "owns",
-                    case_bucket(F.col("id")).alias("case_bucket"),
-                ),
-                "stream-delete-facts",
-            )
-            old_state = earlier_batches(spark, state_table, batch_id, _schema(state_schema))
-            named = facts.where(F.col("found")).select("id").distinct()
-            before = (
-                old_state.join(named, "id", "left_semi").groupBy("id").agg(F.min("first_ok").alias("before"))
-            )
-            mins = facts.where(F.col("owns")).groupBy("id").agg(F.min("request_id").alias("batch_min"))
-            merged = named.join(before, "id", "left").join(mins, "id", "left").withColumn(
-                "first_ok", F.least("before", "batch_min")
-            )
-            lowered = merged.where(
-                F.col("batch_min").isNotNull() & (F.col("before").isNull() | (F.col("batch_min") < F.col("before")))
-            )
-            new_receipts = facts.drop("case_bucket").join(merged.select("id", "first_ok"), "id", "left").select(
-                "request_id", F.col("id").alias("incident_id"), verdict().alias("status")
-            )
-            old_facts = earlier_batches(spark, facts_table, batch_id, _schema(fact_schema))
-            changed = lowered.select("id", "first_ok", case_bucket(F.col("id")).alias("case_bucket"))
-            corrected = (
-                old_facts.join(changed, ["case_bucket", "id"])
-                .where(F.col("request_id") > F.col("first_ok"))
-                .select("request_id", F.col("id").alias("incident_id"), verdict().alias("status"))
-            )
-            _write(facts, facts_table, batch_id, partition_by="case_bucket")
-            _write(lowered.select("id", "first_ok"), state_table, batch_id)
-            _write(new_receipts.unionByName(corrected), receipts_table, batch_id)
+    incidents = Registry(spark, tables_dir).incidents()
+    owners = written_once(spark, f"{out}/case_owners", lambda: incidents.select("id", "ong_id"))
+    # Request facts are filed by a hash bucket of the case id, so that a micro-batch
+    # that corrects a few cases reads only their buckets.
+    sized = F.greatest(F.count(F.lit(1)) / CASES_PER_BUCKET, F.lit(LEAST_BUCKETS)).cast("int")
+    buckets = written_once(spark, f"{out}/case_buckets", lambda: owners.agg(sized.alias("n"))).first()["n"]
+    bucket = F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int").alias("case_bucket")
+    facts_table = BatchTable(
+        spark, f"{out}/delete_facts", "request_id long, id long, found boolean, owns boolean, case_bucket int", partition_by="case_bucket"
+    )
+    lowest = lambda rows: rows.groupBy("id").agg(F.min("first_ok").alias("first_ok"))
+    state_table = BatchTable(spark, f"{out}/case_state", "id long, first_ok long", merge=lowest)
+    receipts_table = BatchTable(spark, f"{out}/delete_receipts", DELETE_VERDICTS)
+
+    verdict = (
+        F.when(~F.col("found"), F.lit(NOT_FOUND))
+        .when(F.col("first_ok").isNotNull() & (F.col("request_id") > F.col("first_ok")), F.lit(NOT_FOUND))
+        .when(F.col("request_id") == F.col("first_ok"), F.lit(DELETED))
+        .otherwise(F.lit(FORBIDDEN))
+    )
 
-        run_stream(_source(spark, tables_dir, "case_deletes", source, max_files_per_trigger), process, ckpt)
-    return latest_receipts(spark, receipts_table)
+    def process(batch: DataFrame, batch_id: int) -> None:
+        targets = writes.delete_targets(batch, owners)
+        found = F.coalesce("_found", F.lit(False)).alias("found")
+        facts = materialize(targets.select("request_id", "id", found, "owns", bucket), "stream-delete-facts")
+        named = facts.where("found").select("id").distinct()
+        before = lowest(state_table.before(batch_id).join(named, "id", "left_semi")).withColumnRenamed("first_ok", "before")
+        mins = facts.where("owns").groupBy("id").agg(F.min("request_id").alias("batch_min"))
+        merged = named.join(before, "id", "left").join(mins, "id", "left").withColumn("first_ok", F.least("before", "batch_min"))
+        lowered = merged.where("batch_min is not null and (before is null or batch_min < before)").select("id", "first_ok")
+        verdicts = [F.col("id").alias("incident_id"), verdict.alias("status")]
+        new = facts.join(merged.select("id", "first_ok"), "id", "left").select("request_id", *verdicts)
+        changed = lowered.select("id", "first_ok", bucket)
+        corrected = facts_table.before(batch_id).join(changed, ["case_bucket", "id"]).where("request_id > first_ok")
+        facts_table.write(facts, batch_id)
+        state_table.write(lowered, batch_id)
+        receipts_table.write(new.unionByName(corrected.select("request_id", *verdicts)), batch_id)
+
+    run_stream(_source(spark, tables_dir, "case_deletes", source, max_files_per_trigger), process, out, ckpt)
+    return latest_receipts(spark, receipts_table.path)
 
 
 def latest_receipts(spark: SparkSession, table: str) -> DataFrame:
     """The latest verdict per request from a receipts table with corrections."""
-    try:
-        rows = spark.read.schema("request_id long, incident_id long, status string, batch_id long").parquet(table)
-    except AnalysisException:
-        return spark.createDataFrame([], "request_id long, incident_id long, status string")
-    latest = rows.groupBy("request_id").agg(
-        F.max_by(F.struct("incident_id", "status"), F.col(BATCH)).alias("_r")
-    )
+    rows = read_table(spark, table, DELETE_VERDICTS, keep_batch=True)
+    latest = rows.groupBy("request_id").agg(F.max_by(F.struct("incident_id", "status"), F.col(BATCH)).alias("_r"))
     return latest.select("request_id", "_r.incident_id", "_r.status")
-
-
-def _with_batch(schema):
-    from pyspark.sql.types import LongType, StructField, StructType
-
-    return StructType(list(schema.fields) + [StructField(BATCH, LongType())])
-
-
-def _schema(ddl: str):
-    from pyspark.sql.types import StructType, _parse_datatype_string
-
-    parsed = _parse_datatype_string(ddl)
-    assert isinstance(parsed, StructType)
-    return parsed

@@ -180,4 +180,4 @@ def test_publishing_goes_on_until_stopped(spark, sf0001, scratch):
         assert query.isActive
     finally:
         query.stop()
-    check_published(spark, sf0001, jobs.read_table(spark, f"{out}/published_receipts", jobs._schema(jobs.PUBLISHED)), out)
+    check_published(spark, sf0001, jobs.published_receipts(spark, out).rows(), out)
