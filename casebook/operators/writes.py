@@ -174,17 +174,21 @@ def post(
     strict: bool = True,
     issued: DataFrame | None = None,
     night: str | None = None,
+    known: DataFrame | None = None,
 ) -> DataFrame:
     """Receipts for landed case posts: ``request_id, status, id, ong_id,
     title, description, value``.  Accepted posts get ids in ``request_id``
     order after the highest stored id, or, given the table of ``issued`` ids,
     after the highest ever used; other receipts carry NULLs.  The column
-    ``night``, if named, is kept, and earlier nights are numbered first."""
+    ``night``, if named, is kept, and earlier nights are numbered first.  Requests
+    that occur in ``known`` (``request_id, id``) keep the id they have there."""
     nights = [night] if night else []
     judged = materialize(judge_posts(posts, ongs, strict), "posts-judged")
     accepted = judged.where(F.col("status") == ACCEPTED).select("request_id", *nights)
-    numbered = dense_number(accepted, "request_id", "id", start=max_case_id(incidents, issued), first=night)
-    receipts = judged.join(numbered.select("request_id", "id"), "request_id", "left")
+    if known is not None:
+        accepted = accepted.join(known, "request_id", "left_anti")
+    numbered = dense_number(accepted, "request_id", "id", start=max_case_id(incidents, issued), first=night).select("request_id", "id")
+    receipts = judged.join(numbered if known is None else numbered.unionByName(known), "request_id", "left")
     ok = F.col("status") == ACCEPTED
     return receipts.select(
         "request_id",

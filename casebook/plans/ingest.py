@@ -12,17 +12,15 @@ step cannot issue different ids.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casebook.operators import writes
-from casebook.schemas import CASE_FIELDS, INCIDENTS, ONG_FIELDS
+from casebook.schemas import CASE_FIELDS, INCIDENTS, ISSUED_IDS, ONG_FIELDS, TABLES
 from casebook.session import materialize, new_output_dir, scratch
 from casebook.sources.case_store import CaseStore
 from casebook.sources.requests import distinct_requests, land_log
-from casebook.sources.tables import Registry, read_back, refuse_overwrite, write_table
+from casebook.sources.tables import Registry, folder_names, is_complete, read_back, refuse_overwrite, table_or_empty, write_table
 
 # Salt of the hashed NGO keys.  A fixed salt makes a run repeatable; give
 # each new batch its own salt in production.
@@ -98,6 +96,20 @@ def register_ongs_checked_email(
 # ---------------------------------------------------------------- posts
 
 
+def _store_posted(spark: SparkSession, out: str, run: str, resumed: bool = False) -> None:
+    """Append what the run ``run`` posted: first the ids, then the cases.  A run
+    that broke off here is resumed by adding only what is not there yet."""
+    new = read_back(spark, f"{out}/case_posts_judged/{run}").where("new")
+    tables = {"case_post_receipts": new.select("request_id", "id"), "incidents": writes.new_case_rows(new)}
+    for name, rows in tables.items():
+        path = f"{out}/{name}.parquet"
+        if resumed:
+            there = table_or_empty(spark, path, TABLES[name]).select("id")
+            rows = materialize(rows.join(there, "id", "left_anti").select(*rows.columns), "resumed-posts")
+        write_table(rows, path, "append")
+    write_table(spark.range(1), f"{out}/case_posts_stored/{run}")
+
+
 def post_case_log(
     posts_log: DataFrame,
     incidents: DataFrame,
@@ -106,15 +118,27 @@ def post_case_log(
     strict: bool = True,
     issued: DataFrame | None = None,
 ) -> DataFrame:
-    """Judge and number a case-post log: write this run's receipts to a folder
-    of their own, append accepted cases to ``<out>/incidents.parquet`` and
-    their ids to ``<out>/case_post_receipts.parquet``, return the receipts."""
-    with scratch(posts_log.sparkSession):
-        posts = land_log(posts_log, CASE_FIELDS)
-        receipts = _save(writes.post(posts, incidents, ongs, strict, issued), out, f"case_posts_judged/run-{uuid.uuid4().hex[:12]}")
-        write_table(receipts.where("id is not null").select("request_id", "id"), f"{out}/case_post_receipts.parquet", "append")
-        write_table(writes.new_case_rows(receipts), f"{out}/incidents.parquet", "append")
-    return receipts
+    """Judge and number a case-post log; write its receipts, append accepted
+    cases to ``<out>/incidents.parquet`` and their ids to
+    ``<out>/case_post_receipts.parquet``; return the receipts.
+
+    A request is posted once, however often its log is run: it keeps the id it
+    has.  A run that broke off is brought to its end by the next one.
+    """
+    spark = posts_log.sparkSession
+    judged = f"{out}/case_posts_judged"
+    runs = [run for run in sorted(folder_names(spark, judged)) if is_complete(spark, f"{judged}/{run}")]
+    with scratch(spark):
+        if runs and not is_complete(spark, f"{out}/case_posts_stored/{runs[-1]}"):
+            _store_posted(spark, out, runs[-1], resumed=True)
+        run = f"{int(runs[-1]) + 1 if runs else 0:08d}"
+        known = table_or_empty(spark, f"{out}/case_post_receipts.parquet", ISSUED_IDS)
+        used = known if issued is None else issued.unionByName(known)
+        receipts = writes.post(land_log(posts_log, CASE_FIELDS), incidents, ongs, strict, used, known=known)
+        is_new = F.coalesce(F.col("id") > writes.max_case_id(incidents, used), F.lit(False))
+        path = write_table(receipts.withColumn("new", is_new), f"{judged}/{run}")
+        _store_posted(spark, out, run)
+    return read_back(spark, path).drop("new")
 
 
 def post_cases(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -204,8 +228,8 @@ def apply_request_log(
 
     Writes a complete registry to the output folder, from which the next
     night can start: all ``ongs``, old and new, and the new ``incidents``
-    (surviving stored cases plus accepted posts), with the three receipt
-    tables.  Returns the new incidents table.  The output folder must not be
+    (surviving stored cases plus accepted posts), all case ids ever issued, and
+    the three receipt tables.  Returns the new incidents table.  The output folder must not be
     the registry itself, which stays as it is.
     """
     reg = Registry(spark, tables_dir)
@@ -217,6 +241,9 @@ def apply_request_log(
         register_signups(reg.table("ong_signups"), ongs, out, salt)
         posts = land_log(reg.table("case_posts"), CASE_FIELDS)
         posted = _save(writes.post(posts, incidents, ongs, strict=True), out, "case_posts_judged")
+        issued = table_or_empty(spark, reg.path("case_post_receipts"), ISSUED_IDS)
+        new_ids = posted.where("id is not null").select("request_id", "id")
+        write_table(issued.unionByName(new_ids), f"{out}/case_post_receipts.parquet")
         _, targets = judge_delete_log(reg.table("case_deletes"), incidents, out)
         survivors = writes.surviving_cases(incidents, targets)
         new_table = survivors.unionByName(writes.new_case_rows(posted))

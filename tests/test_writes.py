@@ -198,7 +198,44 @@ def test_nightly_run_leaves_a_complete_registry(spark, sf0001, scratch):
 def test_posting_into_the_registry_never_reuses_an_id(spark, sf0001, scratch):
     registry = copied_registry(spark, sf0001, f"{scratch}/registry")
     stored = spark.read.parquet(f"{registry}/incidents.parquet").count()
-    first = ingest.post_cases(spark, registry, registry).where("id is not null").count()
-    second = ingest.post_cases(spark, registry, registry).where("id is not null").count()
+    first = ingest.post_cases(spark, registry, registry)
+    posted = first.where("id is not null").count()
+    # The same log once more: every request keeps its id and is not posted again.
+    assert rows_of(ingest.post_cases(spark, registry, registry)) == rows_of(first)
     ids = spark.read.parquet(f"{registry}/incidents.parquet").select("id")
-    assert ids.count() == ids.distinct().count() == stored + first + second
+    assert ids.count() == ids.distinct().count() == stored + posted
+    # A new log goes on after the highest id, deleted cases included.
+    top = first.agg(F.max("id")).first()[0]
+    left = spark.read.parquet(f"{registry}/incidents.parquet").where(F.col("id") < top - 3)
+    log = spark.read.parquet(f"{registry}/case_posts.parquet").withColumn("request_id", -F.col("request_id"))
+    reg = [spark.read.parquet(f"{registry}/{name}.parquet") for name in ("ongs", "case_post_receipts")]
+    more = ingest.post_case_log(log, left, reg[0], registry, issued=reg[1])
+    assert more.agg(F.min("id"), F.count("id")).first() == (top + 1, posted)
+
+
+@pytest.mark.parametrize("lost", ["case_post_receipts", "incidents"])
+def test_posts_that_broke_off_are_resumed(spark, sf0001, scratch, monkeypatch, lost):
+    write = ingest.write_table
+
+    def failing(df, path, mode="overwrite", fmt="parquet"):
+        if path.endswith(f"/{lost}.parquet"):
+            raise OSError("lost")
+        return write(df, path, mode, fmt)
+
+    monkeypatch.setattr(ingest, "write_table", failing)
+    with pytest.raises(OSError):
+        ingest.post_cases(spark, sf0001, scratch)
+    monkeypatch.setattr(ingest, "write_table", write)
+    receipts = ingest.post_cases(spark, sf0001, scratch)
+    assert rows_of(receipts) == rows_of(ingest.post_cases(spark, sf0001))
+    stored = spark.read.parquet(f"{scratch}/incidents.parquet").select("id", "title")
+    assert rows_of(stored) == rows_of(receipts.where("id is not null").select("id", "title"))
+
+
+def test_last_nights_registry_starts_the_next(spark, sf0001, scratch):
+    night = f"{scratch}/night"
+    ingest.apply_request_log(spark, sf0001, night)
+    spark.read.parquet(f"{sf0001}/case_posts.parquet").withColumn("request_id", -F.col("request_id")).write.parquet(f"{night}/case_posts.parquet")
+    used = spark.read.parquet(f"{night}/incidents.parquet").select("id").union(spark.read.parquet(f"{night}/case_post_receipts.parquet").select("id"))
+    new = ingest.post_cases(spark, night, f"{scratch}/next").where("id is not null").select("id")
+    assert new.count() > 0 and new.join(used, "id", "left_semi").isEmpty()
