@@ -15,7 +15,7 @@ holding about ``CHUNK_WINDOWS`` windows of tokens, whatever the input's size.
 from __future__ import annotations
 
 import os
-from collections import deque
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -43,6 +43,18 @@ PIECES = (
 )
 
 
+# Words of ASCII and Latin letters, digits and punctuation.  The tokenizer cuts
+# them into runs of letters, single digits and runs of punctuation, which occur in
+# many words.  Words with an apostrophe (English endings are pieces of their own),
+# a "<" (special tokens) or any other character go through the tokenizer whole.
+PLAIN_WORD = re.compile(r"[!-&(-;=-~\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u017f]+")
+PIECE = re.compile(r"[a-z\u00df-\u017f]+|[0-9]|[^a-z0-9\u00df-\u017f]+")
+# Byte-level vocabularies write a byte that is no printable Latin-1 character as
+# one of the characters from 256 on, in the order of the bytes.
+_unprintable = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b != 173)]
+BYTE_CHARACTERS = {b: 256 + i for i, b in enumerate(_unprintable)}
+
+
 class WordTokenizer:
     """Token ids of whole texts, encoding each distinct word once.
 
@@ -63,12 +75,23 @@ class WordTokenizer:
         self.runs = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))] * 2
         self.pool = np.zeros(1 << 16, np.uint32)
         self.used = 0
+        self.pieces: dict[str, list[int]] = {}
+
+    def _piece(self, piece: str) -> list[int]:
+        ids = self.pieces.get(piece)
+        if ids is None:
+            written = piece if piece.isascii() else piece.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+            ids = self.pieces[piece] = [t.id for t in self.tokenizer.model.tokenize(written)]
+        return ids
 
     def _encode(self, words: list[str]) -> list[list[int]]:
-        model, out, rest = self.tokenizer.model, [], []
+        out, rest = [], []
         for i, word in enumerate(words):
             if word.isascii() and word.isalpha():
-                out.append([t.id for t in model.tokenize(word.lower())])
+                out.append(self._piece(word.lower()))
+            elif PLAIN_WORD.fullmatch(word):
+                pieces = PIECE.findall(word.lower())
+                out.append(self._piece(pieces[0]) if len(pieces) == 1 else [x for piece in pieces for x in self._piece(piece)])
             else:
                 out.append(None)
                 rest.append(i)
@@ -142,24 +165,24 @@ def choose_cuts(points: np.ndarray, penalties: np.ndarray, window: int) -> list[
     the one before (or after 0).  The chain may end at any point in the last
     window; the caller keeps the tokens after it for the next call.
     """
-    cost, origin = [0.0], [-1]
     at = [0, *points.tolist()]
-    queue: deque[int] = deque([0])
-    rank = [0.0]  # cost + position: what a predecessor adds, wherever the cut
+    # What a predecessor adds to the cost of any cut: its own cost and its place.
+    rank, origin = [0], [-1]
+    queue, head = [0], 0
     for j, penalty in enumerate(penalties.tolist(), 1):
-        here = at[j]
-        while here - at[queue[0]] > window:
-            queue.popleft()
-        best = queue[0]
-        cost.append(rank[best] + window - here + penalty)
-        origin.append(best)
-        value = cost[j] + here
+        first = at[j] - window
+        while at[queue[head]] < first:
+            head += 1
+        best = queue[head]
+        value = rank[best] + window + penalty
         rank.append(value)
-        while queue and rank[queue[-1]] >= value:
+        origin.append(best)
+        # Never empties the queue, as the best predecessor ranks below its cuts.
+        while rank[queue[-1]] >= value:
             queue.pop()
         queue.append(j)
     tail = np.searchsorted(at, at[-1] - window, "right") if at[-1] > window else 0
-    last = int(tail + np.argmin(cost[tail:])) if at[-1] >= window else 0
+    last = int(tail + np.argmin(np.subtract(rank[tail:], at[tail:]))) if at[-1] >= window else 0
     cuts = []
     while last > 0:
         cuts.append(at[last])

@@ -4,7 +4,7 @@ import re
 import numpy as np
 from tokenizers import Tokenizer
 
-from casebook.llm.packing import choose_cuts, pack_documents
+from casebook.llm.packing import WordTokenizer, choose_cuts, pack_documents
 from casebook.llm.sharding import NODES_PER_SHARD, assign_shards, walk_ring
 from casebook.llm.url_rules import judge_urls
 from casebook.llm.winnowing import kept_hashes, winnow, with_next
@@ -30,6 +30,16 @@ def test_packed_pieces_give_the_documents_back(odd_docs, no_docs):
     assert pack_documents(no_docs, path).count() == 0
 
 
+def test_remembered_words_have_the_tokenizers_ids():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    plain, tokenizer = Tokenizer.from_file(path), WordTokenizer(path)
+    rng = np.random.default_rng(6)
+    letters = list("abcXYZ019.,;!?-_'<>|&%$éÉñßŐőŒœİı×÷ªº²½µÿŸǅ´`~\x7f\x00\u0301世界😀٣Ως") + ["'s", "'re", "<|endoftext|>"]
+    words = ["".join(rng.choice(letters, rng.integers(1, 9))) for _ in range(20_000)]
+    words += [chr(c) + "a" + chr(c) for c in range(33, 0x250)] + ["don't", "l'été", "3,14", "U.S.A.", "naïve-é"]
+    assert tokenizer._encode(words) == [x.ids for x in plain.encode_batch(words, add_special_tokens=False)]
+
+
 def test_cuts_cost_least():
     rng = np.random.default_rng(2)
     for _ in range(30):
