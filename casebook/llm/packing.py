@@ -35,8 +35,9 @@ MID_SENTENCE = 24
 # Where no sentence ends for long, a cut is possible every so many tokens.
 FORCED_STEP = 32
 CHUNK_WINDOWS = 128
-# Words whose ids a worker remembers at most; then it starts afresh.
+# Words, and pieces of words, whose ids a worker remembers at most; then it starts afresh.
 CACHED_WORDS = 2_000_000
+CACHED_PIECES = 100_000
 
 PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
@@ -80,6 +81,8 @@ class WordTokenizer:
     def _piece(self, piece: str) -> list[int]:
         ids = self.pieces.get(piece)
         if ids is None:
+            if len(self.pieces) >= CACHED_PIECES:
+                self.pieces.clear()
             written = piece if piece.isascii() else piece.encode().decode("latin-1").translate(BYTE_CHARACTERS)
             ids = self.pieces[piece] = [t.id for t in self.tokenizer.model.tokenize(written)]
         return ids
