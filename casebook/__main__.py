@@ -47,6 +47,7 @@ JOBS = {
         ingest.lookup_case_owners,
         ingest.apply_request_log,
         nights.run_registry_nights,
+        nights.publish_feed_changes,
         upkeep.group_repeat_registrations,
         upkeep.ong_activity,
         upkeep.migrate_registry,

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from casebook.operators import writes
 from casebook.plans import nights
+from casebook.plans.feed import join_cases_ongs
 from casebook.schemas import CASE_FIELDS, ONG_FIELDS
 from casebook.sources.requests import distinct_requests, land_log
-from tests.conftest import data_root, rows_of
+from tests.conftest import assert_matches_sql, data_root, duck_for, rows_of
 
 
 def replay(spark, folder):
@@ -65,3 +66,28 @@ def test_cases_can_be_deleted_from_the_next_night_on(spark):
     deletes = deletes.withColumn("night", F.make_date(F.lit(2024), F.lit(1), "day"))
     got = {r.request_id: r.status for r in nights.judge_deletes(deletes, cases).collect()}
     assert got == {1: "not_found", 2: "forbidden", 3: "deleted", 4: "deleted", 5: "not_found", 6: "not_found"}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_feed_changes_match_sql(spark, folder, scratch):
+    path = os.path.join(data_root(), folder)
+    changes = nights.publish_feed_changes(spark, path, scratch)
+    assert_matches_sql(changes, duck_for(path), nights.FEED_CHANGES_SQL)
+
+
+def test_the_feed_is_carried_from_run_to_run(spark, sf001, scratch):
+    days = [r.d for r in spark.read.parquet(f"{sf001}/case_deletes.parquet").select(F.to_date("received_at").alias("d")).distinct().orderBy("d").collect()]
+    registry, feed, changes = sf001, None, []
+    for i, (low, high) in enumerate([(0, 9), (10, 19), (20, len(days) - 1)]):
+        tables, after = f"{scratch}/{i}/tables", f"{scratch}/{i}/after"
+        for name in ("ongs", "incidents", "case_post_receipts"):
+            spark.read.parquet(f"{registry}/{name}.parquet").write.parquet(f"{tables}/{name}.parquet")
+        for name in ("ong_signups", "case_posts", "case_deletes"):
+            log = spark.read.parquet(f"{sf001}/{name}.parquet")
+            log.where(F.to_date("received_at").between(days[low], days[high])).write.parquet(f"{tables}/{name}.parquet")
+        changes.append(nights.publish_feed_changes(spark, tables, f"{scratch}/{i}", feed))
+        nights.run_registry_nights(spark, tables, after)
+        registry, feed = after, f"{scratch}/{i}/feed.parquet"
+    assert rows_of(spark.read.parquet(feed)) == rows_of(join_cases_ongs(spark, registry))
+    together = changes[0].union(changes[1]).union(changes[2])
+    assert rows_of(together) == rows_of(nights.publish_feed_changes(spark, sf001))
