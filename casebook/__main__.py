@@ -12,7 +12,7 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from casebook.plans import feed, ingest, nights, profiles, registry, sessions, upkeep
+from casebook.plans import feed, ingest, nights, profiles, registry, repair, reports, sessions, upkeep
 from casebook.session import build_session
 from casebook.streaming import jobs as streams
 
@@ -51,6 +51,10 @@ JOBS = {
         upkeep.group_repeat_registrations,
         upkeep.ong_activity,
         upkeep.migrate_registry,
+        repair.repair_registry,
+        repair.reissue_ong_ids,
+        reports.needs_by_place,
+        reports.trace_visits,
         streams.stream_post_cases,
         streams.stream_register_ongs,
         streams.stream_delete_cases,

@@ -97,9 +97,8 @@ def export_feed_pages_json(spark: SparkSession, tables_dir: str, out_dir: str |
     returns for it (``{"incidents": [...]}``); returns ``page, row_count,
     total_count, body``.
 
-    The documents are built once and kept as a Parquet table in the output
-    folder beside the export, which holds one JSON object per page: the
-    page's document with its page number and counts in front.
+    The export holds one JSON object per page and line: the page's document with
+    its page number and counts in front.  What is returned is cut from these lines.
     """
     reg = Registry(spark, tables_dir)
     out = out_dir or new_output_dir(spark, "export-feed-pages")
@@ -109,17 +108,14 @@ def export_feed_pages_json(spark: SparkSession, tables_dir: str, out_dir: str |
         pages = materialize(ops.feed_pages(incidents, ongs, PAGE_SIZE, hot), "feed-pages")
         rows = ops.with_details(pages.select("id", "ong_id", "page", "position"), incidents, ongs, hot)
         docs = page_documents(rows, ops.count_incidents(incidents))
-        bodies = docs.select("page", "row_count", "total_count", F.to_json(F.struct("incidents")).alias("body"))
-        path = write_table(bodies, f"{out}/feed_page_documents.parquet")
-    saved = read_back(spark, path)
-    line = F.concat(
-        F.lit('{"page":'), F.col("page").cast("string"),
-        F.lit(',"row_count":'), F.col("row_count").cast("string"),
-        F.lit(',"total_count":'), F.col("total_count").cast("string"),
-        F.lit(","), F.expr("substring(body, 2)"),
+        lines = docs.select(F.to_json(F.struct("page", "row_count", "total_count", "incidents")).alias("value"))
+        path = write_table(lines, f"{out}/feed_pages.json", fmt="text")
+    front = r'^\{"page":([0-9]+),"row_count":([0-9]+),"total_count":([0-9]+),'
+    number = lambda i, kind: F.regexp_extract("value", front, i).cast(kind)
+    return read_back(spark, path, "text").select(
+        number(1, "bigint").alias("page"), number(2, "int").alias("row_count"), number(3, "bigint").alias("total_count"),
+        F.regexp_replace("value", front, "{").alias("body"),
     )
-    saved.select(line.alias("value")).write.mode("overwrite").text(f"{out}/feed_pages.json")
-    return saved
 
 
 # DuckDB statements stating what the feed jobs return, over tables registered

@@ -21,7 +21,7 @@ from casebook.plans.ingest import POST_CASES_SQL
 from casebook.schemas import CASE_FIELDS, DELETED, FORBIDDEN, NOT_FOUND, ONG_FIELDS
 from casebook.session import materialize, new_output_dir, scratch
 from casebook.sources.requests import distinct_requests, land_log
-from casebook.sources.tables import Registry, read_back, refuse_overwrite, write_table
+from casebook.sources.tables import Registry, read_back, refuse_overwrite, write_registry_table, write_table
 
 DEFAULT_SALT = "casebook-nights"
 
@@ -89,9 +89,9 @@ def run_registry_nights(
         signups = save(writes.register(signups, ongs, salt, night="night"), "ong_signups")
         posts, deletes = judge_nights(reg, save)
 
-        write_table(ongs.unionByName(writes.new_ong_rows(signups)), f"{out}/ongs.parquet")
+        write_registry_table(ongs.unionByName(writes.new_ong_rows(signups)), f"{out}/ongs.parquet")
         gone = deletes.where(F.col("status") == DELETED).select(F.col("incident_id").alias("id"))
-        write_table(exclude_ids(incidents.unionByName(writes.new_case_rows(posts)), gone), f"{out}/incidents.parquet")
+        write_registry_table(exclude_ids(incidents.unionByName(writes.new_case_rows(posts)), gone), f"{out}/incidents.parquet")
         new_ids = posts.where("id is not null").select("request_id", "id")
         write_table(issued.unionByName(new_ids), f"{out}/case_post_receipts.parquet")
 

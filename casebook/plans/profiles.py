@@ -12,6 +12,12 @@ from casebook.sources.requests import distinct_requests
 from casebook.sources.tables import Registry
 
 
+def profile_of_ong(spark: SparkSession, tables_dir: str, ong_id: str) -> DataFrame:
+    """The case list of one NGO.  In a registry that a nightly run wrote, row
+    groups without its cases are skipped."""
+    return Registry(spark, tables_dir).incidents().where(F.col("ong_id") == ong_id)
+
+
 def profiles_for_readers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every case owned by an id that called the profile route.  The NGO
     table is not consulted, as the route does not consult it."""

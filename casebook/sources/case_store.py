@@ -24,7 +24,7 @@ from casebook.operators.feed import detailed_page, feed_ids
 from casebook.operators.rows import rows_from
 from casebook.schemas import INCIDENTS, PAGE_SIZE
 from casebook.session import materialize, remove_made, scratch
-from casebook.sources.tables import folder_names, is_complete
+from casebook.sources.tables import OWNER_FILTER, folder_names, is_complete
 
 # Cases that one part holds at most, unless told otherwise; small tables get
 # ``LEAST_RANGES`` parts.
@@ -93,7 +93,7 @@ class CaseStore:
     def _replace(self, rows: DataFrame) -> None:
         """Put ``rows`` in the place of all parts that they belong to."""
         ordered = rows.repartition("id_range").sortWithinPartitions("id_range", "id")
-        ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("id_range").parquet(self.path)
+        ordered.write.mode("overwrite").options(**OWNER_FILTER).option("partitionOverwriteMode", "dynamic").partitionBy("id_range").parquet(self.path)
 
     def _finish(self, number: int, ongs: DataFrame) -> DataFrame:
         """Second half of a run: replace the parts it touches and count anew."""

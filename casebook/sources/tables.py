@@ -99,6 +99,19 @@ def stream_files(spark: SparkSession, path: str, name: str, max_files_per_trigge
     return reader.parquet(path)
 
 
+# Row groups that hold no case of an owner can be told by a small filter, so that
+# a lookup by owner skips them although cases lie in the order of their own ids.
+OWNER_FILTER = {"parquet.bloom.filter.enabled#ong_id": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
+
+
+def write_registry_table(df: DataFrame, path: str, mode: str = "overwrite") -> str:
+    """Write ``ongs`` or ``incidents`` in order of ``id``, for lookups of single
+    NGOs, cases and owners: files and row groups hold ranges of ids."""
+    options = OWNER_FILTER if "ong_id" in df.columns else {}
+    df.repartitionByRange("id").sortWithinPartitions("id").write.mode(mode).options(**options).parquet(path)
+    return path
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", fmt: str = "parquet") -> str:
     """Write ``df`` as a table at ``path`` and return the path."""
     df.write.mode(mode).format(fmt).save(path)

@@ -4,7 +4,11 @@ from decimal import Decimal
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from casebook.plans import profiles, registry, sessions
+from casebook.plans.profiles import profile_of_ong
+from casebook.sources.tables import Registry, write_registry_table
 from tests.conftest import assert_matches_sql
 
 
@@ -46,3 +50,26 @@ def test_export_profiles(spark, sf001, duck001, scratch):
     for row in duck001.execute("SELECT id, title, description, value, ong_id FROM incidents ORDER BY id").fetchall():
         stored.setdefault(row[4], []).append(row)
     assert found == stored
+
+
+def rows_read(df):
+    """How many rows the scan of a query without shuffles handed on."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().collectLeaves().apply(0).metrics().apply("numOutputRows").value()
+
+
+def test_lookups_skip_most_row_groups(spark, sf001, scratch):
+    reg, small = Registry(spark, sf001), {"parquet.block.size": "20000", "parquet.page.size": "2000"}
+    old = {key: spark.sparkContext._jsc.hadoopConfiguration().get(key) for key in small}
+    for key, value in small.items():
+        spark.sparkContext._jsc.hadoopConfiguration().set(key, value)
+    try:
+        write_registry_table(reg.incidents().coalesce(1), f"{scratch}/incidents.parquet")
+        write_registry_table(reg.ongs(), f"{scratch}/ongs.parquet")
+    finally:
+        for key, value in old.items():
+            spark.sparkContext._jsc.hadoopConfiguration().set(key, value) if value else spark.sparkContext._jsc.hadoopConfiguration().unset(key)
+    few = reg.incidents().groupBy("ong_id").count().where("count = 2").orderBy("ong_id").first()["ong_id"]
+    found = profile_of_ong(spark, scratch, few)
+    assert found.count() == 2 and rows_read(found) < 0.3 * reg.incidents().count()
+    assert rows_read(Registry(spark, scratch).ongs().where(F.col("id") == few)) < 0.5 * reg.ongs().count()
