@@ -6,6 +6,8 @@ Results equal applying the requests one at a time in ``request_id`` order.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -175,19 +177,25 @@ def post(
     issued: DataFrame | None = None,
     night: str | None = None,
     known: DataFrame | None = None,
+    reserve: Callable[[int, int], int] | None = None,
 ) -> DataFrame:
     """Receipts for landed case posts: ``request_id, status, id, ong_id,
     title, description, value``.  Accepted posts get ids in ``request_id``
     order after the highest stored id, or, given the table of ``issued`` ids,
     after the highest ever used; other receipts carry NULLs.  The column
     ``night``, if named, is kept, and earlier nights are numbered first.  Requests
-    that occur in ``known`` (``request_id, id``) keep the id they have there."""
+    that occur in ``known`` (``request_id, id``) keep the id they have there.
+    ``reserve(count, highest)``, if given, picks the first of ``count`` new ids."""
     nights = [night] if night else []
     judged = materialize(judge_posts(posts, ongs, strict), "posts-judged")
     accepted = judged.where(F.col("status") == ACCEPTED).select("request_id", *nights)
     if known is not None:
         accepted = accepted.join(known, "request_id", "left_anti")
-    numbered = dense_number(accepted, "request_id", "id", start=max_case_id(incidents, issued), first=night).select("request_id", "id")
+    start = max_case_id(incidents, issued)
+    if reserve and (count := accepted.count()):
+        highest = accepted.sparkSession.range(1).select(start).first()[0]
+        start = reserve(count, highest) - 1
+    numbered = dense_number(accepted, "request_id", "id", start=start, first=night).select("request_id", "id")
     receipts = judged.join(numbered if known is None else numbered.unionByName(known), "request_id", "left")
     ok = F.col("status") == ACCEPTED
     return receipts.select(

@@ -12,6 +12,8 @@ step cannot issue different ids.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from casebook.operators import writes
 from casebook.schemas import CASE_FIELDS, INCIDENTS, ISSUED_IDS, ONG_FIELDS, TABLES
 from casebook.session import materialize, new_output_dir, scratch
 from casebook.sources.case_store import CaseStore
+from casebook.sources.id_ranges import reserve_ids
 from casebook.sources.requests import distinct_requests, land_log
 from casebook.sources.tables import Registry, folder_names, is_complete, read_back, refuse_overwrite, table_or_empty, write_table
 
@@ -117,13 +120,16 @@ def post_case_log(
     out: str,
     strict: bool = True,
     issued: DataFrame | None = None,
+    reservations: str | None = None,
 ) -> DataFrame:
     """Judge and number a case-post log; write its receipts, append accepted
     cases to ``<out>/incidents.parquet`` and their ids to
     ``<out>/case_post_receipts.parquet``; return the receipts.
 
     A request is posted once, however often its log is run: it keeps the id it
-    has.  A run that broke off is brought to its end by the next one.
+    has.  A run that broke off is brought to its end by the next one.  One run at
+    a time may write to ``out``; runs that post to other folders at the same time
+    share the folder ``reservations``, from which each takes ids of its own.
     """
     spark = posts_log.sparkSession
     judged = f"{out}/case_posts_judged"
@@ -134,20 +140,24 @@ def post_case_log(
         run = f"{int(runs[-1]) + 1 if runs else 0:08d}"
         known = table_or_empty(spark, f"{out}/case_post_receipts.parquet", ISSUED_IDS)
         used = known if issued is None else issued.unionByName(known)
-        receipts = writes.post(land_log(posts_log, CASE_FIELDS), incidents, ongs, strict, used, known=known)
+        reserve = partial(reserve_ids, spark, reservations) if reservations else None
+        receipts = writes.post(land_log(posts_log, CASE_FIELDS), incidents, ongs, strict, used, known=known, reserve=reserve)
         is_new = F.coalesce(F.col("id") > writes.max_case_id(incidents, used), F.lit(False))
         path = write_table(receipts.withColumn("new", is_new), f"{judged}/{run}")
         _store_posted(spark, out, run)
     return read_back(spark, path).drop("new")
 
 
-def post_cases(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def post_cases(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, reservations: str | None = None
+) -> DataFrame:
     """Post funding cases from the post log: validate each (amount, lengths,
-    owner), number accepted ones after the highest id ever issued, append them
-    and return one receipt per request."""
+    owner), number accepted ones after the highest id ever issued (and, given the
+    folder ``reservations``, ever reserved there), append them and return one
+    receipt per request."""
     reg = Registry(spark, tables_dir)
     out = _out(spark, out_dir, "post-cases")
-    return post_case_log(reg.table("case_posts"), reg.incidents(), reg.ongs(), out, issued=reg.table("case_post_receipts"))
+    return post_case_log(reg.table("case_posts"), reg.incidents(), reg.ongs(), out, issued=reg.table("case_post_receipts"), reservations=reservations)
 
 
 def post_cases_lenient(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
