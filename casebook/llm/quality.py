@@ -98,6 +98,8 @@ class Network:
             choices = np.geomspace(0.25, 8, 61)
             loss = [np.logaddexp(0, np.where(y[apart] > 0.5, -logits, logits) / t).mean() for t in choices]
             self.temperature = float(choices[int(np.argmin(loss))])
+        else:
+            self.weights[2][:] = 0  # nothing learnt: 0.5 for every text
 
     def _scaled(self, x: np.ndarray) -> np.ndarray:
         return np.clip((x - self.centre) / self.scale, -8, 8)

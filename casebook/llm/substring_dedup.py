@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from casebook.llm.repeats import Repeats, removed_tokens, with_repeats
 from casebook.llm.suffixes import suffix_ranks
@@ -135,7 +136,7 @@ def drop_earlier_passages(docs: DataFrame, rule: Repeats = EARLIER_WORDS) -> Dat
             counts = [pa.array(np.concatenate([*n, np.zeros(0, np.int64)])) for n in (n_words, n_removed)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-2], pa.array(kept, pa.binary()).cast(pa.string()), *counts], [*batch.schema.names[:-2], "kept", "n_words", "n_removed"])
 
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*columns).schema), "kept string, n_words long, n_removed long"])
+    schema = StructType([*docs.select(*columns).schema, *StructType.fromDDL("kept string, n_words long, n_removed long")])
     return with_repeats(docs.select(*columns), rule).select(*columns, F.col("text").alias("_text"), "repeats").mapInArrow(clean, schema)
 
 

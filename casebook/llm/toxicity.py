@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from casebook.llm.labelled import held_out, terms, training_rows
 from casebook.llm.text_arrays import ranges, text_slices
@@ -196,7 +197,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             known.clear()
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(scores, pa.float64()), pa.array(evidence, pa.list_(pa.int64()))], [*batch.schema.names[:-1], "toxicity", "evidence"])
 
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*columns).schema), "toxicity double, evidence array<bigint>"])
+    schema = StructType([*docs.select(*columns).schema, *StructType.fromDDL("toxicity double, evidence array<bigint>")])
     return docs.select(*columns, F.col("text").alias("_text")).mapInArrow(score, schema)
 
 
