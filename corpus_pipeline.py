@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casebook.llm.decontamination import drop_leaks
@@ -20,30 +20,42 @@ from casebook.llm.toxicity import fit_toxicity, score_toxicity
 from casebook.session import materialize
 
 
+def folded(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and all other columns as one, so that none of their names
+    can clash with those an operator uses."""
+    others = [F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(docs.columns) if c not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", *([F.struct(*others).alias("others")] if others else []))
+
+
+def unfolded(rows: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame:
+    """Folded rows with the columns of ``docs`` again, some of them ``changed``."""
+    column = lambda i, c: F.col(c) if c in ("doc_id", "text") else F.col("others")[f"c{i}"]
+    return rows.select(*[changed.get(c, column(i, c)).alias(c) for i, c in enumerate(docs.columns)])
+
+
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are more likely toxic than not.  Those that resemble
     no labelled example stay, as nothing speaks against them."""
     model = fit_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return score_toxicity(docs, model).where("toxicity < 0.5 or size(evidence) = 0").select(docs.columns)
+    return unfolded(score_toxicity(folded(docs), model).where("toxicity < 0.5 or size(evidence) = 0"), docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
-    return drop_near_duplicates(docs)
+    return unfolded(drop_near_duplicates(folded(docs)), docs)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that occurred earlier; documents of which nothing is left
     go, and texts without repeats stay as they are."""
-    cut = drop_earlier_passages(docs).where("n_removed = 0 or n_removed < n_words")
+    cut = drop_earlier_passages(folded(docs)).where("n_removed = 0 or n_removed < n_words")
     text = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("text"))
-    changed = {"text": text} | ({"n_chars": F.char_length(text).cast("long")} if "n_chars" in docs.columns else {})
-    return cut.withColumns(changed).select(docs.columns)
+    return unfolded(cut, docs, text=text, n_chars=F.char_length(text).cast("long"))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item, edited or not."""
-    return drop_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return unfolded(drop_leaks(folded(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet")), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
