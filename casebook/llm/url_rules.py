@@ -7,11 +7,11 @@ either nested or apart.  Pages and rules are therefore sorted together and
 swept once: each rule carries the stack of rules open at its place, and a page
 takes the stack of the rule it passed last, keeping those it really lies in.
 
-As subdomains come before the path in this order, the sweep is repeated for
-each number of host labels that rules have, within the same partitions.
-Every partition gets all rules and an equal share of the pages, so neither a
-host with a third of all pages nor one with a third of all rules makes a
-partition larger.
+As subdomains come before the path in this order, there is one sweep for each
+number of host labels that rules have.  Each sorts pages and rules into ranges of
+about equal size, sweeps all ranges at once, and hands the rule that is open at the
+end of a range on to the next.  Pages of one host, or rules of one, may fill many
+ranges, and no rule is copied.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from casebook.session import materialize
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 # Host, path prefix, verdict.
@@ -66,29 +68,38 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     repeated rows are judged each; columns other than these two are ignored.
     """
     host, path = url_parts(F.col("url"))
+    stacks = materialize(with_stacks(rules).withColumn("labels", F.size(F.split("host", r"\."))), "rule-stacks")
+    none = F.lit(None).cast("struct<n:int,rule:string,verdict:string>")
+    judged = pages.select("page_id", host.alias("host"), path.alias("path"), none.alias("best"))
+    for labels in sorted(r[0] for r in stacks.select("labels").distinct().collect()):
+        judged = _sweep(judged, stacks.where(F.col("labels") == labels), labels)
+    return judged.select("page_id", "host", "path", F.col("best.rule").alias("rule"), F.coalesce("best.verdict", F.lit(default)).alias("verdict"))
+
+
+def _sweep(pages: DataFrame, stacks: DataFrame, labels: int) -> DataFrame:
+    """``pages`` with ``best`` replaced where a rule of hosts with ``labels`` labels
+    fits and is longer."""
     slices = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    stacks = with_stacks(rules).withColumn("labels", F.size(F.split("host", r"\.")))
-    levels = sorted(r[0] for r in stacks.select("labels").distinct().collect())
-    sought = pages.select("page_id", host.alias("host"), path.alias("path"), F.pmod(F.xxhash64("page_id", "url"), F.lit(slices)).alias("_slice"))
-    copies = stacks.select("host", "path", "stack", "labels", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(slices - 1).cast("long"))).alias("_slice"))
-    rows = sought.unionByName(copies, allowMissingColumns=True).repartition(slices, "_slice")
-    found = []
-    for n in levels:
-        # Rules precede the pages at the same place; only this level's count.
-        key = F.when(F.col("labels").isNull() | (F.col("labels") == n), _top(F.col("host"), n))
-        sweep = Window.partitionBy("_slice").orderBy(F.col(f"_key{n}"), F.col("path"), F.col("labels").isNull()).rowsBetween(Window.unboundedPreceding, 0)
-        opened = F.when(F.col("labels") == n, F.struct(F.col(f"_key{n}").alias("key"), "stack"))
-        rows = rows.withColumn(f"_key{n}", key).withColumn(f"_open{n}", F.last(opened, ignorenulls=True).over(sweep))
-        inside = F.filter(F.col(f"_open{n}.stack"), lambda r: F.startswith(F.col("path"), r["path"]))
-        found.append(F.when(F.col(f"_open{n}.key") == F.col(f"_key{n}"), F.get(inside, F.lit(0))))
-    best = F.lit(None)
-    if found:
-        fitting = F.filter(F.array(*found), lambda r: r.isNotNull())
-        best = F.get(F.sort_array(F.transform(fitting, lambda r: F.struct(F.length(r["rule"]).alias("n"), r["rule"].alias("rule"), r["verdict"].alias("verdict"))), asc=False), F.lit(0))
-    judged = rows.where(F.col("labels").isNull()).withColumn("_best", best)
-    if not found:
-        return judged.select("page_id", "host", "path", F.lit(None).cast("string").alias("rule"), F.lit(default).alias("verdict"))
-    return judged.select("page_id", "host", "path", F.col("_best.rule").alias("rule"), F.coalesce("_best.verdict", F.lit(default)).alias("verdict"))
+    top = _top(F.col("host"), labels)
+    rules = stacks.select(top.alias("key"), "path", F.struct(top.alias("key"), "stack").alias("opened"))
+    rows = pages.withColumn("key", top).unionByName(rules, allowMissingColumns=True)
+    # Rules precede the pages at the same place; ids split the pages of one URL.
+    order = [F.col("key"), F.col("path"), F.col("opened").isNull(), F.col("page_id")]
+    ranged = rows.repartitionByRange(slices, *order).withColumn("slice", F.spark_partition_id())
+    # Written, so that both uses see the same ranges.
+    ranged = materialize(ranged, "url-ranges")
+    sweep = Window.partitionBy("slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    # One row per range: the rules open at their ends fit in one task.
+    ends = ranged.where("opened is not null").groupBy("slice").agg(F.max_by("opened", F.struct("key", "path")).alias("last"))
+    before = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    spread = pages.sparkSession.range(slices).select(F.col("id").cast("int").alias("slice")).join(ends, "slice", "left")
+    carried = spread.select("slice", F.last("last", ignorenulls=True).over(before).alias("carried"))
+    rows = ranged.withColumn("open", F.last("opened", ignorenulls=True).over(sweep)).join(F.broadcast(carried), "slice")
+    rows = rows.where("opened is null").withColumn("open", F.coalesce("open", "carried"))
+    inside = F.get(F.filter(F.col("open.stack"), lambda r: F.startswith(F.col("path"), r["path"])), F.lit(0))
+    found = F.when(F.col("open.key") == F.col("key"), inside)
+    fits = F.when(found.isNotNull(), F.struct(F.length(found["rule"]).alias("n"), found["rule"].alias("rule"), found["verdict"].alias("verdict")))
+    return rows.select("page_id", "host", "path", F.greatest("best", fits).alias("best"))
 
 
 def judge_pages(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,4 +1,5 @@
 import os
+import random
 import re
 
 import numpy as np
@@ -84,6 +85,23 @@ def test_longest_rule_wins(spark):
     assert judge_urls(pages, spark.createDataFrame([], "host string, path string, verdict string")).where("verdict = 'allow'").count() == len(urls)
 
 
+def test_many_rules_and_hot_hosts(spark):
+    rng = random.Random(1)
+    part = lambda: rng.choice("abc")
+    path = lambda n: "/" + "".join(rng.choices("xy/", k=rng.randint(0, n)))
+    host = lambda: "hot.a" if rng.random() < 0.4 else ".".join(part() for _ in range(rng.randint(1, 4)))
+    rules = list({(host(), path(5)): rng.choice(["allow", "block"]) for _ in range(700)}.items())
+    rules = [(h, p, v) for (h, p), v in rules]
+    urls = [f"s://{host()}{path(8)}" for _ in range(1500)] + ["s://hot.a/xy"] * 900
+    pages = spark.createDataFrame([(i, u) for i, u in enumerate(urls)], "page_id long, url string")
+    judged = judge_urls(pages, spark.createDataFrame(rules, "host string, path string, verdict string"))
+    found = {r.page_id: (r.rule, r.verdict) for r in judged.collect()}
+    for i, url in enumerate(urls):
+        name, where = url[4:].split("/", 1)
+        fitting = [(len(h + p), h + p, v) for h, p, v in rules if (name == h or name.endswith("." + h)) and f"/{where}".startswith(p)]
+        assert found[i] == max(fitting, default=(0, None, "allow"))[1:]
+
+
 def test_winnowing_keeps_a_hash_of_every_shared_window(spark, odd_docs, no_docs):
     shared = "one two three four five six seven eight nine ten"
     rows = spark.createDataFrame([(f"a b c {shared} d e", f"{shared} x y z w"), ("A", "A"), (None, " ")], "a string, b string")
