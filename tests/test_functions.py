@@ -38,8 +38,8 @@ def test_parse_amount_rounds_on_third_decimal_only(spark):
     assert got == [Decimal("1.00"), Decimal("1.00"), Decimal("1.50")]
 
 
-@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(st.lists(st.from_regex(r"[+-]?[0-9]{1,9}(\.[0-9]{1,9})?([eE][+-]?[0-9]{1,2})?", fullmatch=True), min_size=200, max_size=300))
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.from_regex(r"[+-]?[0-9]{1,9}(\.[0-9]{1,9})?([eE][+-]?[0-9]{1,2})?", fullmatch=True), min_size=50, max_size=75))
 def test_parse_amount_equals_exact_rounding(spark, texts):
     def exact(text):
         # Digits enough for every generated text, so nothing is rounded twice.
