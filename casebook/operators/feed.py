@@ -8,10 +8,12 @@ case-sensitive string equality.
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casebook.operators.numbering import dense_number
+from casebook.operators.numbering import default_buckets, dense_number, with_bucket
 from casebook.operators.rows import key_at, paginate
 from casebook.operators.skew import hot_keys, split_hot_join
 from casebook.schemas import PAGE_SIZE
@@ -91,6 +93,31 @@ def with_details(rows: DataFrame, incidents: DataFrame, ongs: DataFrame, hot: li
     return contacts.join(incidents.select("id", "title", "description", "value"), "id")
 
 
+def page_bounds(pages: DataFrame) -> list[float]:
+    """Ids that cut the feed (``id, page``) into ranges of whole pages, about as
+    many as numbering uses.  The driver receives two ids per range."""
+    ranges = default_buckets(pages)
+    last = pages.agg(F.max("page")).first()[0] or 0
+    part = F.expr(f"(page - 1) div {last // ranges + 1}L")
+    ends = pages.groupBy(part.alias("part")).agg(F.min("id").alias("low"), F.max("id").alias("high")).orderBy("part").collect()
+    # Ids are told apart as doubles: no cut between two that are equal as such.
+    return [float(b.low) for a, b in pairwise(ends) if float(a.high) < float(b.low)]
+
+
+def detailed_pages(pages: DataFrame, incidents: DataFrame, ongs: DataFrame, hot: list | None = None) -> DataFrame:
+    """The feed's columns of all its rows (``id, ong_id, page``), with ``page``
+    and the range of ids that holds the whole page (``id_range``).
+
+    Cases and contacts meet by these ranges instead of by single ids, so the rows
+    of a page lie together afterwards and the long texts cross the network once.
+    """
+    keys, bounds = hot_owners(incidents) if hot is None else hot, page_bounds(pages)
+    ranged = lambda df: with_bucket(df, "id", bounds, "id_range").repartition("id_range")
+    contacts = split_hot_join(pages.select("id", "ong_id", "page"), owner_contacts(ongs), "ong_id", "inner", hot=keys)
+    texts = incidents.select("id", "title", "description", "value")
+    return ranged(contacts).join(ranged(texts), ["id_range", "id"]).select("id_range", "page", *FEED_COLUMNS)
+
+
 def page_ids(incidents: DataFrame, ongs: DataFrame, page: int, size: int) -> list[int]:
     """The at most ``size`` incident ids on one page of the feed.
 

@@ -9,8 +9,8 @@ from casebook.operators import feed as ops
 from casebook.operators.skew import split_hot_join
 from casebook.sources.case_store import CaseStore
 from casebook.sources.requests import distinct_requests
-from casebook.sources.tables import Registry, read_back, write_table
-from casebook.session import materialize, new_output_dir, scratch
+from casebook.sources.tables import GZIP, Registry, read_back, write_table
+from casebook.session import materialize, new_output_dir, scratch, setting
 from casebook.sources.export import page_documents
 from casebook.functions.parsing import parse_page
 from casebook.schemas import PAGE_SIZE
@@ -97,19 +97,21 @@ def export_feed_pages_json(spark: SparkSession, tables_dir: str, out_dir: str |
     returns for it (``{"incidents": [...]}``); returns ``page, row_count,
     total_count, body``.
 
-    The export holds one JSON object per page and line: the page's document with
-    its page number and counts in front.  What is returned is cut from these lines.
+    The export holds one JSON object per page and line, in gzip files: the page's
+    document with its page number and counts in front.  What is returned is cut
+    from these lines.
     """
     reg = Registry(spark, tables_dir)
     out = out_dir or new_output_dir(spark, "export-feed-pages")
     incidents, ongs = reg.incidents(), reg.ongs()
     with scratch(spark):
         hot = ops.hot_owners(incidents)
-        pages = materialize(ops.feed_pages(incidents, ongs, PAGE_SIZE, hot), "feed-pages")
-        rows = ops.with_details(pages.select("id", "ong_id", "page", "position"), incidents, ongs, hot)
-        docs = page_documents(rows, ops.count_incidents(incidents))
+        pages = materialize(ops.feed_pages(incidents, ongs, PAGE_SIZE, hot).select("id", "ong_id", "page"), "feed-pages")
+        docs = page_documents(ops.detailed_pages(pages, incidents, ongs, hot), ops.count_incidents(incidents))
         lines = docs.select(F.to_json(F.struct("page", "row_count", "total_count", "incidents")).alias("value"))
-        path = write_table(lines, f"{out}/feed_pages.json", fmt="text")
+        # Else the join would deal the rows out by single ids, and pages be gathered again.
+        with setting(spark, "spark.sql.requireAllClusterKeysForCoPartition", "false"):
+            path = write_table(lines, f"{out}/feed_pages.json", fmt="text", **GZIP)
     front = r'^\{"page":([0-9]+),"row_count":([0-9]+),"total_count":([0-9]+),'
     number = lambda i, kind: F.regexp_extract("value", front, i).cast(kind)
     return read_back(spark, path, "text").select(

@@ -22,10 +22,12 @@ def write_json_lines(df: DataFrame, path: str, mode: str = "overwrite") -> str:
 
 def page_documents(page_rows: DataFrame, total_count) -> DataFrame:
     """One row per non-empty feed page: ``page, row_count, total_count,
-    incidents`` where ``incidents`` is the page's rows in id order."""
+    incidents`` where ``incidents`` is the page's rows in id order.
+
+    ``page_rows`` come from ``detailed_pages``: as they lie by ``id_range``, which
+    holds whole pages, they need not move again."""
     row = F.struct(*[F.col(c) for c in FEED_COLUMNS])
-    # Rows move once, by page; no partial lists are built and shipped.
-    grouped = page_rows.repartition("page").groupBy("page").agg(
+    grouped = page_rows.groupBy("id_range", "page").agg(
         F.count(F.lit(1)).cast("int").alias("row_count"),
         F.sort_array(F.collect_list(F.struct(F.col("id").alias("_order"), row.alias("_row")))).alias("_rows"),
     )

@@ -18,7 +18,6 @@ up among the ids of its day, which are kept in a table.
 from __future__ import annotations
 
 from collections.abc import Callable
-from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from casebook.functions.parsing import utc_date
-from casebook.session import scratch
+from casebook.session import scratch, setting
 from casebook.sources.tables import folder_exists, is_complete
 
 BATCH = "batch_id"
@@ -138,16 +137,6 @@ def unseen(batch: DataFrame, ids: BatchTable, batch_id: int) -> DataFrame:
     return batch.join(ids.before(batch_id).where(F.col("day").isin(days)), "request_id", "left_anti")
 
 
-@contextmanager
-def _setting(spark: SparkSession, key: str, value: str):
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        spark.conf.unset(key) if before is None else spark.conf.set(key, before)
-
-
 def run_stream(source: DataFrame, process: Callable[[DataFrame, int], None], out: str, checkpoint: str, available_now: bool = True):
     """Hand every request of ``source`` once to ``process(batch, batch_id)``.
 
@@ -175,7 +164,7 @@ def run_stream(source: DataFrame, process: Callable[[DataFrame, int], None], out
 
     writer = recent.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     # A micro-batch without rows would only clean up the state a little earlier.
-    with _setting(spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
+    with setting(spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
         query = writer.trigger(availableNow=True).start() if available_now else writer.start()
     if available_now:
         query.awaitTermination()

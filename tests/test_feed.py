@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from casebook.operators import feed as ops
 from casebook.plans import feed
+from casebook.sources.tables import write_table
 from tests.conftest import assert_matches_sql, rows_of
 
 
@@ -105,6 +106,30 @@ def test_export_feed_pages(spark, sf001, duck001, scratch):
     assert written.count() == len(docs)
 
 
+def test_texts_of_exported_pages_move_once(spark, sf001, scratch, monkeypatch):
+    plans = []
+
+    def plan_of(lines, path, **options):
+        plans.append(lines._jdf.queryExecution().executedPlan().toString())
+        return write_table(lines, path, **options)
+
+    monkeypatch.setattr(feed, "write_table", plan_of)
+    feed.export_feed_pages_json(spark, sf001, scratch)
+    moves = [line for line in plans[0].splitlines() if "Exchange hashpartitioning" in line]
+    assert moves and not any("page" in line for line in moves)
+
+
+def test_ranges_hold_whole_pages(spark):
+    _, ongs = edge_tables(spark)
+    # Made up for the test: neighbours among these ids are equal as doubles.
+    cases = spark.range(2**53 - 40, 2**53 + 160).select("id", F.lit("t").alias("title"), F.lit("d").alias("description"), F.lit(1).cast("decimal(8,2)").alias("value"), F.lit("00001234").alias("ong_id"))
+    pages = ops.feed_pages(cases, ongs)
+    rows = ops.detailed_pages(pages, cases, ongs)
+    found = rows.groupBy("page").agg(F.count("*").alias("n"), F.countDistinct("id_range").alias("ranges")).collect()
+    assert len(found) == 40 and all((r.n, r.ranges) == (5, 1) for r in found)
+    assert rows.select("id_range").distinct().count() > 4
+
+
 def test_pages_when_most_cases_are_orphans(spark):
     _, ongs = edge_tables(spark)
     # Made up for the test: every 40th case has an NGO.
