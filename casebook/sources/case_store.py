@@ -30,6 +30,8 @@ from casebook.sources.tables import OWNER_FILTER, folder_names, is_complete
 # ``LEAST_RANGES`` parts.
 CASES_PER_RANGE = 1_000_000
 LEAST_RANGES = 32
+# Cases that one task writes, about.
+CASES_PER_TASK = 250_000
 
 CASE_COLUMNS = INCIDENTS.fieldNames()
 STORED_CASES = StructType([*INCIDENTS.fields, StructField("id_range", LongType())])
@@ -91,8 +93,13 @@ class CaseStore:
         counts.where("cases > 0").select(*columns).coalesce(1).write.mode("overwrite").parquet(self._run(number, "ranges"))
 
     def _replace(self, rows: DataFrame) -> None:
-        """Put ``rows`` in the place of all parts that they belong to."""
-        ordered = rows.repartition("id_range").sortWithinPartitions("id_range", "id")
+        """Put ``rows`` in the place of all parts that they belong to.  Tasks take
+        stretches of ids, so a large part is shared among several."""
+        tasks = rows.count() // CASES_PER_TASK + 1
+        few = tasks <= int(self.spark.conf.get("spark.sql.shuffle.partitions", "200"))
+        # Without a number, Spark joins small stretches.
+        ranged = rows.repartitionByRange("id") if few else rows.repartitionByRange(tasks, "id")
+        ordered = ranged.sortWithinPartitions("id_range", "id")
         ordered.write.mode("overwrite").options(**OWNER_FILTER).option("partitionOverwriteMode", "dynamic").partitionBy("id_range").parquet(self.path)
 
     def _finish(self, number: int, ongs: DataFrame) -> DataFrame:

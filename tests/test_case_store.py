@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from casebook.operators.feed import feed_page
 from casebook.plans import feed, ingest
+from casebook.sources import case_store
 from casebook.sources.case_store import CaseStore
 from casebook.sources.tables import Registry
 from tests.conftest import assert_matches_sql, rows_of
@@ -56,6 +57,19 @@ def test_only_parts_with_deleted_cases_are_rewritten(spark, scratch):
         store.create(incidents, ongs)
 
 
+def test_a_large_part_is_shared_among_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(case_store, "CASES_PER_TASK", 100)
+    _, ongs = edge_tables(spark)
+    # Made up for the test.
+    cases = spark.range(1, 1001).select("id", F.lit("t").alias("title"), F.lit("d").alias("description"), F.lit(1).cast("decimal(8,2)").alias("value"), F.lit("00001234").alias("ong_id"))
+    store = CaseStore(spark, scratch)
+    store.create(cases, ongs, width=5000)
+    most = lambda: store.cases().groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0]
+    assert most() <= 200
+    assert [r.id for r in store.delete(requests(spark, [(1, "2026-03-01", "7", "00001234")]), ongs).collect()] == [7]
+    assert most() <= 200 and store.cases().count() == 999
+
+
 def test_a_run_that_broke_off_is_finished_by_the_next(spark, scratch, monkeypatch):
     incidents, ongs = edge_tables(spark)
     store = CaseStore(spark, scratch)
